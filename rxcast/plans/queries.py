@@ -11,8 +11,12 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxcast.operators import cleaning, forecast, marts, reports
-from rxcast.session import read_table
+from rxcast import schemas
+from rxcast.operators import cleaning, forecast, marts, reports, synthetic
+from rxcast.plans import jobs
+from rxcast.session import checkpoint_root, read_table, work_dir
+from rxcast.sources import csv_files, feed_csv
+from rxcast.sources.layers import read_layer, write_layer
 
 AS_OF = _dt.date(2025, 1, 1)
 # Fixed run time stamped on silver rows by the report queries.
@@ -202,3 +206,60 @@ def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
 def product_region_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     series = forecast.revenue_series(silver(spark, base_dir), ["product", "region"])
     return forecast.additive_forecast(series, ["product", "region"])
+
+
+# --- ingest, layers, export ---------------------------------------------------------
+
+def feed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "feed_lines")
+
+
+def bronze_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parse every delivered line into bronze, write the layer and read it back."""
+    path = f"{work_dir(spark, 'bronze_ingest')}/bronze"
+    write_layer(feed_csv.bronze_rows(feed_lines(spark, base_dir), RUN_AT), path, schemas.BRONZE_PARTITIONS)
+    return jobs.read_bronze(spark, path)
+
+
+def feed_bad_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered lines that do not fit the raw schema, with the reason."""
+    return feed_csv.bad_lines(feed_lines(spark, base_dir))
+
+
+def read_sales_csv_strict(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw rows of all delivered lines, or an error naming a malformed line."""
+    return feed_csv.read_strict(feed_lines(spark, base_dir))
+
+
+def layer_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver written as a layer partitioned by category and year, then read back."""
+    path = f"{work_dir(spark, 'layer_round_trip')}/silver"
+    write_layer(silver(spark, base_dir), path, schemas.SILVER_PARTITIONS)
+    return read_layer(spark, path, schemas.SILVER_SCHEMA, schemas.SILVER_PARTITIONS)
+
+
+def export_sales_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw sales table written as headered CSV part files and read back."""
+    path = f"{work_dir(spark, 'export_sales_csv')}/rx_sales_csv"
+    csv_files.write_csv(sales(spark, base_dir), path)
+    return csv_files.read_csv(spark, path, schemas.SALES_SCHEMA)
+
+
+def publish_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The product forecast published under a key and read back from the store."""
+    base = f"file://{work_dir(spark, 'publish_forecast')}" if "://" not in checkpoint_root(spark) \
+        else work_dir(spark, "publish_forecast")
+    target = csv_files.publish(product_revenue_forecast(spark, base_dir), base, jobs.FORECAST_KEY)
+    return csv_files.read_csv(spark, target, schemas.FORECAST_SCHEMA)
+
+
+def daily_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole daily job over the delivered files, returning each stage's row count."""
+    return jobs.daily_run(spark, feed_lines(spark, base_dir), work_dir(spark, "daily_run"),
+                          as_of=AS_OF, at=RUN_AT)
+
+
+def synthetic_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """10,000 reproducible synthetic raw sale rows drawn from the catalog and value lists."""
+    return synthetic.generate_sales(spark, catalog(spark, base_dir), domains(spark, base_dir),
+                                    n=10_000, seed=42)

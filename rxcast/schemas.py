@@ -126,3 +126,11 @@ FORECAST_SCHEMA = T.StructType(
     ]
 )
 FORECAST_COLUMNS = [f.name for f in FORECAST_SCHEMA.fields]
+
+# Silver built from the bronze layer keeps bronze's lineage columns instead.
+BRONZE_LINEAGE_FIELDS: list[tuple[str, T.DataType]] = [
+    ("ingested_at", T.TimestampType()),
+    ("source_file", T.StringType()),
+    ("pipeline_version", T.StringType()),
+]
+SILVER_FROM_BRONZE_SCHEMA = _silver_fields(BRONZE_LINEAGE_FIELDS)

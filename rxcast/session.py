@@ -6,6 +6,7 @@ files) put them under the folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +23,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session; raises if none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a folder shared by all executors"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; configure a folder shared by all executors")
+        # A single-machine session has no shared storage to name; use a fresh local folder.
+        root = tempfile.mkdtemp(prefix="rxcast-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
