@@ -22,6 +22,11 @@ def _hidden(col: str) -> str:
     return f"{HIDDEN_PREFIX}{col}"
 
 
+def with_partition_copies(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Add the hidden in-file copies of the partition columns (also for streaming sinks)."""
+    return df.withColumns({_hidden(c): F.col(c) for c in partition_by})
+
+
 def write_layer(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
     """Replace (or append to) a Parquet layer partitioned by ``partition_by``.
 
@@ -30,7 +35,7 @@ def write_layer(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     of one file per task.
     """
     parts = list(partition_by)
-    out = df.withColumns({_hidden(c): F.col(c) for c in parts})
+    out = with_partition_copies(df, parts)
     if parts:
         out = out.hint("rebalance", *parts)
     writer = out.write.mode(mode)
