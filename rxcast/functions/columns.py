@@ -73,7 +73,8 @@ def half_up_mean(c: str | Column) -> Column:
     s = F.sum(cents).cast("decimal(38,0)")
     n = F.count(cents).cast("decimal(38,0)")
     quotient = _floor_div(F.abs(s) * 2 + n, n * 2)
-    return F.when(n > 0, (F.signum(s) * quotient / 100).cast("double"))
+    signed = F.when(quotient == 0, F.lit(0.0)).otherwise((F.signum(s) * quotient / 100).cast("double"))
+    return F.when(n > 0, signed)
 
 
 def _floor_div(a: Column, b: Column) -> Column:
@@ -81,23 +82,38 @@ def _floor_div(a: Column, b: Column) -> Column:
     return ((a - F.pmod(a, b)) / b).cast("decimal(38,0)")
 
 
+def _integral(c: Column, scale: int = 4) -> Column:
+    """An exact money decimal as an integer count of 10^-scale units."""
+    return (c * (10 ** scale)).cast("decimal(38,0)")
+
+
+def quotient_half_up(num: Column, den: Column, digits: int) -> Column:
+    """``num / den`` rounded half up (away from zero) to ``digits`` places, exactly.
+
+    Both inputs are integral decimals; the result is a double, null when ``den`` is
+    null or zero.
+    """
+    scale = F.lit(10 ** digits).cast("decimal(38,0)")
+    a = F.abs(num) * scale * 2 + F.abs(den)
+    b = F.abs(den) * 2
+    q = _floor_div(a, b)
+    signed = F.when(q == 0, F.lit(0.0)).otherwise((F.signum(num) * F.signum(den) * q / scale).cast("double"))
+    return F.when(den != 0, signed)
+
+
 def percent_change(current: str | Column, previous: str | Column, scale: int = 2) -> Column:
-    """``(current - previous) / previous * 100`` in exact decimals, rounded half up.
+    """``(current - previous) / previous * 100`` on exact decimals, rounded half up.
 
     Null when ``previous`` is null or zero.
     """
-    cur = exact_money(current)
-    prev = exact_money(previous)
-    change = F.try_divide((cur - prev) * 100, prev)
-    return F.when(prev != 0, F.round(change, scale).cast("double"))
+    cur = _integral(exact_money(current))
+    prev = _integral(exact_money(previous))
+    return quotient_half_up((cur - prev) * 100, prev, scale)
 
 
 def ratio_half_up(numerator: Column, denominator: Column, scale: int) -> Column:
-    """Exact decimal ratio rounded half up; null when the denominator is null or zero."""
-    return F.when(
-        denominator != 0,
-        F.round(F.try_divide(numerator, denominator), scale).cast("double"),
-    )
+    """Exact ratio of two money decimals rounded half up; null when the denominator is 0."""
+    return quotient_half_up(_integral(numerator), _integral(denominator), scale)
 
 
 def month_start(year: str | Column, month: str | Column) -> Column:

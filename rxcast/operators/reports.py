@@ -167,7 +167,7 @@ def product_revenue_share(silver: DataFrame) -> DataFrame:
         *keys,
         _round_money(F.col("_rev")).alias("product_revenue"),
         _round_money(F.col("_cat")).alias("category_revenue"),
-        ratio_half_up(F.col("_rev").cast("decimal(38,4)"), F.col("_cat").cast("decimal(38,4)"), 4).alias("share"),
+        ratio_half_up(F.col("_rev"), F.col("_cat"), 4).alias("share"),
     )
 
 
