@@ -26,20 +26,22 @@ def parse_sale_date(df: DataFrame, col: str = "sale_date", fmt: str = "yyyy-MM-d
     return df.withColumn(col, strict_date(col, fmt))
 
 
+class MalformedDateError(ValueError):
+    """Raised in strict mode when a present sale date is not a real ``yyyy-MM-dd`` day."""
+
+
 def assert_valid_dates(df: DataFrame, col: str = "sale_date", fmt: str = "yyyy-MM-dd") -> DataFrame:
-    """Fail the job on any present date text that is not a real ``fmt`` day.
+    """Fail on any present date text that is not a real ``fmt`` day, before anything runs.
 
-    The check is an expression evaluated on every row while the job runs, so no
-    separate pass is needed and nothing downstream is written when it fires.
+    The check is its own small job over every row (only the id and date columns are
+    read, and it stops at the first hit), so no later filter can hide a row from it
+    and nothing is written when it fails.
     """
     c = F.col(col)
-    bad = c.isNotNull() & strict_date(c, fmt).isNull()
-    checked = F.when(
-        bad,
-        F.raise_error(F.concat(F.lit(f"malformed {col}: '"), c, F.lit("' in record "),
-                               F.coalesce(F.col("record_id"), F.lit("<null>")))),
-    ).otherwise(c)
-    return df.withColumn(col, checked.cast("string"))
+    hit = df.where(c.isNotNull() & strict_date(c, fmt).isNull()).select("record_id", col).limit(1).collect()
+    if hit:
+        raise MalformedDateError(f"malformed {col} {hit[0][1]!r} in record {hit[0][0]!r}")
+    return df
 
 
 def missing_required(cols: Sequence[str] = schemas.REQUIRED_COLUMNS) -> Column:
@@ -198,7 +200,20 @@ def silver_rejects(
     parsed = strict_date("sale_date")
     survives_prep = ~missing_required() & parsed.isNotNull()
     df = sales.withColumns({"_date": parsed, "_prep": survives_prep})
-    order = dedupe_order(sales, order_by)
+    # Rank on the values silver ranks on (parsed date, filled defaults), so the row kept
+    # here is exactly the row silver keeps.
+    prepared_values = {"sale_date": F.col("_date")}
+    prepared_values.update({c: F.coalesce(F.col(c), F.lit(v)) for c, v in schemas.DEFAULT_FILLS.items()})
+    order = []
+    named = list(FIRST_DELIVERED if order_by is None else order_by)
+    for o in named:
+        if isinstance(o, str):
+            order.append(prepared_values.get(o, F.col(o)).asc_nulls_last())
+        else:
+            order.append(o)
+    for c in raw_cols:
+        if c != "record_id" and c not in named:
+            order.append(prepared_values.get(c, F.col(c)).asc_nulls_last())
     w = Window.partitionBy(
         F.when(F.col("_prep"), F.col("record_id")),
         F.when(~F.col("_prep"), F.xxhash64(*[F.col(c) for c in raw_cols])),
