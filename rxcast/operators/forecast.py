@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxcast.functions import exact_money, month_start
+from rxcast.session import ship_code_to_workers
 
 PERIODS = 6
 Z95 = 1.96
@@ -292,6 +293,7 @@ def additive_forecast(series: DataFrame, keys: Sequence[str] = ("product",), per
             out[k] = pdf[k].iloc[0]
         return out
 
+    ship_code_to_workers()
     fitted = series.select(*keys, "ds", "y").groupBy(*keys).applyInPandas(per_series, out_schema)
     return format_forecast(fitted, keys)
 
@@ -319,6 +321,7 @@ def backtest(series: DataFrame, keys: Sequence[str] = ("product",), holdout: int
         row.update(test_points=len(test), mape=mape, coverage=covered, mean_width=float(np.mean(hi - lo)))
         return pd.DataFrame([row])
 
+    ship_code_to_workers()
     counted = series.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
     eligible = counted.where(F.col("_n") >= min_points).select(*keys, "ds", "y")
     return eligible.groupBy(*keys).applyInPandas(per_series, out_schema)

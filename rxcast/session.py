@@ -38,3 +38,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/rxcast/{job}/{uuid.uuid4().hex}"
+
+
+def ship_code_to_workers() -> None:
+    """Pickle this package's functions by value, so Python workers need no install of it.
+
+    Grouped-map and stateful functions defined here reach executors inside the task
+    closure; on a cluster where the package is installed this changes nothing.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    package = sys.modules[__name__.split(".")[0]]
+    try:
+        cloudpickle.register_pickle_by_value(package)
+    except ValueError:
+        pass

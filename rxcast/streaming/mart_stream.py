@@ -66,7 +66,8 @@ def _silver_stream(spark: SparkSession, silver_dir: str) -> DataFrame:
     file_schema = T.StructType(
         [f for f in schemas.SILVER_SCHEMA.fields if f.name not in parts]
         + [T.StructField(f"{HIDDEN_PREFIX}{c}", by_name[c].dataType, True) for c in parts]
-        + [T.StructField(c, T.StringType(), True) for c in parts])
+        + [T.StructField(c, T.StringType(), True) for c in parts]
+        + [T.StructField("batch_id", T.LongType(), True)])
     raw = spark.readStream.schema(file_schema).parquet(silver_dir)
     restored = raw.withColumns({c: F.col(f"{HIDDEN_PREFIX}{c}") for c in parts})
     return restored.select(*schemas.SILVER_COLUMNS)

@@ -1,54 +1,33 @@
 """Silver kept current as sale rows arrive, where a record's first arrival decides it.
 
-Rows are prepared (date, required fields, defaults) without state; then a stateful
-grouped map keyed by record id remembers every id it has decided. For an id not seen
-before it keeps the earliest row of the micro-batch (landing time, then file name) and
-marks the id as decided, even if that row then fails the value filters -- later rows of
-the id are never added. State lives in the checkpoint, so stops and restarts change
-nothing. Rows are never dropped for arriving late.
+Rows are prepared (date, required fields, defaults) without state. A streaming
+aggregate per record id then keeps the minimum of
+``(micro-batch time, landing time, file name, other fields)`` -- the first arriving
+row, with the earliest landing winning inside a micro-batch -- together with the
+latest micro-batch time that saw the id. The aggregate state lives in the checkpoint's
+state store (JVM side, no Python worker), so stops and restarts change nothing.
+
+In update mode each micro-batch emits the ids it touched; an id is decided in this
+batch exactly when its first and latest batch times are equal. Those rows pass the
+value filters and are appended to silver under a ``batch_id`` sub-partition written
+with dynamic partition overwrite, so a replayed batch replaces its own files instead
+of adding copies. A record whose first row fails the value filters stays decided and
+never appears. Nothing is dropped for arriving late: there is no watermark.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rxcast import schemas
 from rxcast.operators import cleaning
 from rxcast.sources.layers import with_partition_copies
 
-PREPARED_SCHEMA = T.StructType(
-    [T.StructField(f.name, T.DateType() if f.name == "sale_date" else f.dataType, True)
-     for f in schemas.SALES_SCHEMA.fields]
-)
-_ORDER = ["received_at", "source_file"] + [c for c in PREPARED_SCHEMA.fieldNames()
-                                           if c not in ("received_at", "source_file", "record_id")]
-
-
-def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    if rows.empty:
-        return
-    first = rows.sort_values(_ORDER, kind="mergesort", na_position="last").head(1)
-    state.update((True,))
-    yield first[PREPARED_SCHEMA.fieldNames()]
-
-
-def first_wins(prepared: DataFrame) -> DataFrame:
-    """Stateful: the first arriving prepared row of every record id, once."""
-    return prepared.groupBy("record_id").applyInPandasWithState(
-        _first_arrival, PREPARED_SCHEMA, T.StructType([T.StructField("decided", T.BooleanType())]),
-        "append", GroupStateTimeout.NoTimeout)
+_TIE_BREAK = [c for c in schemas.SALES_COLUMNS if c not in ("record_id", "received_at", "source_file")]
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -58,14 +37,26 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
-def silver_first_wins_stream(sales_stream: DataFrame, as_of: str | _dt.date | None = None) -> DataFrame:
-    """Streaming silver rows: prepare, decide per record once, filter, standardise.
+def decide_first(prepared: DataFrame) -> DataFrame:
+    """Stateful: per record id, its first arriving prepared row and the latest batch time seen."""
+    order = [F.col("received_at"), F.col("source_file")]
+    # Each tie-break field sorts nulls last, as the batch silver does.
+    order += [F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")) for c in _TIE_BREAK]
+    row = F.struct(*[F.col(c) for c in prepared.columns])
+    key = F.struct(F.col("_arrival").alias("arrival"), *order, row.alias("row"))
+    stamped = prepared.withColumn("_arrival", F.current_timestamp())
+    return stamped.groupBy("record_id").agg(F.min(key).alias("_first"), F.max("_arrival").alias("_last"))
 
-    ``silver_processed_at`` is the timestamp of the micro-batch that added the row.
-    """
-    decided = first_wins(cleaning.prepare(sales_stream))
-    out = cleaning.finish(cleaning.keep_valid_values(decided, as_of), at=None)
-    return out.select(*cleaning.silver_columns(out))
+
+def newly_decided(decided: DataFrame, as_of: str | _dt.date | None = None) -> DataFrame:
+    """From one micro-batch of :func:`decide_first`: rows decided in it, as silver rows."""
+    fresh = decided.where(F.col("_first.arrival") == F.col("_last"))
+    rows = fresh.select("_first.row.*", F.col("_first.arrival").alias("_arrival"))
+    kept = cleaning.keep_valid_values(rows, as_of)
+    out = cleaning.stamp_processed(
+        cleaning.add_unit_price(cleaning.add_calendar_parts(cleaning.standardize_text(kept))))
+    out = out.withColumn("silver_processed_at", F.col("_arrival"))
+    return out.select(*cleaning.silver_columns(out.drop("_arrival")))
 
 
 def start_silver_first_wins(spark: SparkSession, source_dir: str, silver_path: str, checkpoint: str,
@@ -74,8 +65,15 @@ def start_silver_first_wins(spark: SparkSession, source_dir: str, silver_path: s
     """Stream landed sales Parquet files into a silver layer partitioned by category and year."""
     use_rocksdb_state(spark)
     stream = spark.readStream.schema(schemas.SALES_SCHEMA).parquet(source_dir)
-    rows = with_partition_copies(silver_first_wins_stream(stream, as_of), schemas.SILVER_PARTITIONS)
-    writer = (rows.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).partitionBy(*schemas.SILVER_PARTITIONS))
+    decided = decide_first(cleaning.prepare(stream))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        rows = with_partition_copies(newly_decided(batch, as_of), schemas.SILVER_PARTITIONS)
+        (rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*schemas.SILVER_PARTITIONS, "batch_id").parquet(silver_path))
+
+    writer = (decided.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(append))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start(silver_path)
+    return writer.start()
