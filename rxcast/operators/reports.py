@@ -220,29 +220,30 @@ def product_ytd_revenue(silver: DataFrame) -> DataFrame:
 
 
 def raw_column_profile(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Nulls, blank text, NaN and approximate distinct values for every column, in one scan."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    """Nulls, blank text, NaN and approximate distinct values for every column, in one scan.
+
+    Each row is unpivoted into one ``(column, value-as-text, flags)`` entry per column and
+    aggregated by column name: partial aggregation keeps one small sketch per column and
+    task, so the shuffle is tiny and the work is spread evenly over the scan's tasks.
+    """
     kinds = {f.name: f.dataType.simpleString() for f in sales.schema.fields}
-    for i, name in enumerate(sales.columns):
+    entries = []
+    for name in sales.columns:
         c = F.col(name)
-        aggs.append(F.count(F.when(c.isNull(), 1)).alias(f"_n{i}"))
-        if kinds[name] == "string":
-            aggs.append(F.count(F.when(c.rlike("^[ \t\r\n]*$"), 1)).alias(f"_b{i}"))
-        else:
-            aggs.append(F.lit(0).cast("long").alias(f"_b{i}"))
-        if kinds[name] in ("double", "float"):
-            aggs.append(F.count(F.when(F.isnan(c), 1)).alias(f"_x{i}"))
-        else:
-            aggs.append(F.lit(0).cast("long").alias(f"_x{i}"))
-        aggs.append(F.approx_count_distinct(c, rsd).alias(f"_d{i}"))
-    one = sales.agg(*aggs)
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(name).alias("column_name"), F.col("_rows").alias("row_total"),
-                 F.col(f"_n{i}").alias("nulls"), F.col(f"_b{i}").cast("long").alias("blanks"),
-                 F.col(f"_x{i}").cast("long").alias("nans"), F.col(f"_d{i}").alias("distinct_approx"))
-        for i, name in enumerate(sales.columns)
-    ]))
-    return one.select(rows.alias("_r")).select("_r.*")
+        blank = c.rlike("^[ \t\r\n]*$") if kinds[name] == "string" else F.lit(False)
+        nan = F.isnan(c) if kinds[name] in ("double", "float") else F.lit(False)
+        entries.append(F.struct(
+            F.lit(name).alias("column_name"), c.cast("string").alias("v"), c.isNull().alias("is_null"),
+            F.coalesce(blank, F.lit(False)).alias("is_blank"), F.coalesce(nan, F.lit(False)).alias("is_nan")))
+    pairs = sales.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
+    out = pairs.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("row_total"),
+        F.count(F.when(F.col("is_null"), 1)).alias("nulls"),
+        F.count(F.when(F.col("is_blank"), 1)).alias("blanks"),
+        F.count(F.when(F.col("is_nan"), 1)).alias("nans"),
+        F.approx_count_distinct("v", rsd).alias("distinct_approx"),
+    )
+    return out.select("column_name", "row_total", "nulls", "blanks", "nans", "distinct_approx")
 
 
 def top_accounts_per_product(silver: DataFrame, k: int = 10) -> DataFrame:
