@@ -239,6 +239,17 @@ class AdditiveModel:
         return est * self.scale, (est - half) * self.scale, (est + half) * self.scale
 
 
+def spread(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-partition series rows by key over the cluster's cores.
+
+    Series tables are small in bytes but each series costs a model fit, so adaptive
+    execution would merge them into a few tasks; an explicit partition count keeps
+    the fits spread, and satisfies the grouped map's distribution (no extra shuffle).
+    """
+    n = max(series.sparkSession.sparkContext.defaultParallelism * 2, 1)
+    return series.repartition(n, *keys)
+
+
 def _day_numbers(ds: pd.Series) -> np.ndarray:
     return (pd.to_datetime(ds) - pd.Timestamp("1970-01-01")).dt.days.to_numpy(dtype=float)
 
@@ -294,7 +305,7 @@ def additive_forecast(series: DataFrame, keys: Sequence[str] = ("product",), per
         return out
 
     ship_code_to_workers()
-    fitted = series.select(*keys, "ds", "y").groupBy(*keys).applyInPandas(per_series, out_schema)
+    fitted = spread(series.select(*keys, "ds", "y"), keys).groupBy(*keys).applyInPandas(per_series, out_schema)
     return format_forecast(fitted, keys)
 
 
@@ -324,4 +335,4 @@ def backtest(series: DataFrame, keys: Sequence[str] = ("product",), holdout: int
     ship_code_to_workers()
     counted = series.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
     eligible = counted.where(F.col("_n") >= min_points).select(*keys, "ds", "y")
-    return eligible.groupBy(*keys).applyInPandas(per_series, out_schema)
+    return spread(eligible, keys).groupBy(*keys).applyInPandas(per_series, out_schema)

@@ -309,3 +309,25 @@ def correction_impact(first: DataFrame, latest: DataFrame) -> DataFrame:
         _round_money(lr).alias("latest_revenue"),
         _round_money(lr - fr).alias("revenue_delta"),
     )
+
+
+def account_concentration(silver: DataFrame, tops: tuple[int, ...] = (1, 10)) -> DataFrame:
+    """Per month: total revenue and the share held by the largest accounts.
+
+    Accounts are aggregated per month first (partial aggregation absorbs the very large
+    account), then a ``row_number() <= max(tops)`` filter keeps only the leaders of each
+    month, which Spark limits map-side before the shuffle.
+    """
+    per = (silver.where(F.col("account_id").isNotNull())
+           .groupBy("sale_year", "sale_month", "account_id").agg(_money_sum().alias("_rev")))
+    month_total = silver.groupBy("sale_year", "sale_month").agg(_money_sum().alias("_total"),
+                                                                 F.count_distinct("account_id").alias("accounts"))
+    w = Window.partitionBy("sale_year", "sale_month").orderBy(F.col("_rev").desc(), F.col("account_id"))
+    leaders = per.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= max(tops))
+    sums = leaders.groupBy("sale_year", "sale_month").agg(
+        *[F.sum(F.when(F.col("_pos") <= k, F.col("_rev"))).alias(f"_top{k}") for k in tops])
+    j = month_total.join(sums, ["sale_year", "sale_month"], "left")
+    cols = [F.col("sale_year"), F.col("sale_month"), F.col("accounts"), _round_money(F.col("_total")).alias("total_revenue")]
+    cols += [ratio_half_up(F.coalesce(F.col(f"_top{k}"), F.lit(0).cast("decimal(28,4)")), F.col("_total"), 4)
+             .alias(f"top{k}_share") for k in tops]
+    return j.select(*cols)

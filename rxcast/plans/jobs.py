@@ -9,6 +9,7 @@ taken with ``Observation`` during the writes, so no stage runs twice.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ from rxcast.sources import csv_files, feed_csv
 from rxcast.sources.layers import read_layer, write_layer
 
 FORECAST_KEY = "forecasts/sales_forecast.csv"
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -68,9 +70,13 @@ def read_bronze(spark: SparkSession, path: str, with_line_no: bool = False) -> D
 
 
 def silver_stage(spark: SparkSession, paths: LayerPaths, as_of, at: _dt.datetime) -> int:
-    bronze = read_bronze(spark, paths.bronze, with_line_no=True)
+    """Clean bronze into silver; logs the row counts before and after cleaning."""
+    before = Observation("silver_input")
+    bronze = read_bronze(spark, paths.bronze, with_line_no=True).observe(before, F.count(F.lit(1)).alias("rows"))
     silver = cleaning.silver_clean(bronze, as_of=as_of, at=at, order_by=["source_file", "_line_no"])
-    return write_counted(silver.drop("_line_no"), paths.silver, schemas.SILVER_PARTITIONS, "silver")
+    after = write_counted(silver.drop("_line_no"), paths.silver, schemas.SILVER_PARTITIONS, "silver")
+    log.info("silver: %d rows before cleaning, %d after", int(before.get["rows"]), after)
+    return after
 
 
 def read_silver_from_bronze(spark: SparkSession, path: str) -> DataFrame:

@@ -263,3 +263,14 @@ def synthetic_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """10,000 reproducible synthetic raw sale rows drawn from the catalog and value lists."""
     return synthetic.generate_sales(spark, catalog(spark, base_dir), domains(spark, base_dir),
                                     n=10_000, seed=42)
+
+
+def account_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month, the revenue share of the largest account and of the ten largest."""
+    return reports.account_concentration(silver(spark, base_dir))
+
+
+def product_region_forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Last-six-months holdout score of the forecast model on every product and region series."""
+    series = forecast.revenue_series(silver(spark, base_dir), ["product", "region"])
+    return forecast.backtest(series, ["product", "region"])
