@@ -94,46 +94,58 @@ def seasonal_linear_forecast(series: DataFrame, keys: Sequence[str] = ("product"
 
     A series with too few points for a level per month (``n <= M + 1``), or whose
     future months include a calendar month never seen, uses one line ``y = a + b t``.
+
+    Everything is a window over the series keys (or keys and calendar month): the
+    future month starts are generated from each series' last row, so the whole model
+    runs after a single shuffle on the keys, with no joins.
     """
     keys = list(keys)
+    by_key = Window.partitionBy(*keys)
+    by_month = Window.partitionBy(*keys, "c")
+    last = F.max("ds").over(by_key)
+    steps = F.when(F.col("ds") == F.col("_last"), F.sequence(F.lit(0), F.lit(periods))).otherwise(F.array(F.lit(0)))
+    rows = (series.select(*keys, "ds", "y").withColumn("_last", last)
+            .select(*keys, "y", F.col("ds").alias("_ds0"), F.explode(steps).alias("_k"))
+            .select(*keys, F.add_months("_ds0", F.col("_k")).alias("ds"),
+                    F.when(F.col("_k") == 0, F.col("y")).alias("y"), (F.col("_k") > 0).alias("_future")))
     t = ((F.year("ds") - ORIGIN.year) * 12 + F.month("ds") - ORIGIN.month).cast("double")
-    pts = series.select(*keys, "ds", "y", t.alias("t"), F.month("ds").alias("c"))
-    ahead = future_months(series, keys, periods).select(*keys, "ds", t.alias("t"), F.month("ds").alias("c"))
-
-    per_c = pts.groupBy(*keys, "c").agg(F.count(F.lit(1)).alias("n_c"), F.avg("t").alias("tbar_c"),
-                                        F.avg("y").alias("ybar_c"))
-    per_key = pts.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.count_distinct("c").alias("M"),
-                                     F.avg("t").alias("tbar"), F.avg("y").alias("ybar"))
-    unseen = (ahead.join(per_c, keys + ["c"], "left_anti").groupBy(*keys)
-              .agg(F.lit(True).alias("_unseen")))
-    mode = (per_key.join(unseen, keys, "left")
-            .withColumn("seasonal", (F.col("n") > F.col("M") + 1) & F.col("_unseen").isNull())
-            .drop("_unseen"))
-
-    def grouped(df: DataFrame) -> DataFrame:
-        j = df.join(mode, keys).join(per_c, keys + ["c"], "left")
-        return j.withColumns({
-            "_g_n": F.when(F.col("seasonal"), F.col("n_c")).otherwise(F.col("n")),
-            "_g_t": F.when(F.col("seasonal"), F.col("tbar_c")).otherwise(F.col("tbar")),
-            "_g_y": F.when(F.col("seasonal"), F.col("ybar_c")).otherwise(F.col("ybar")),
-            "_dof": F.when(F.col("seasonal"), F.col("n") - F.col("M") - 1).otherwise(F.col("n") - 2),
-        })
-
-    fit_pts = grouped(pts)
+    seen = F.col("y").isNotNull()
+    rows = rows.withColumns({"t": t, "c": F.month("ds")})
+    rows = rows.withColumns({
+        "n": F.count("y").over(by_key),
+        "M": F.size(F.collect_set(F.when(seen, F.col("c"))).over(by_key)),
+        "tbar": F.avg(F.when(seen, F.col("t"))).over(by_key),
+        "ybar": F.avg("y").over(by_key),
+    })
+    rows = rows.withColumns({
+        "n_c": F.count("y").over(by_month),
+        "tbar_c": F.avg(F.when(seen, F.col("t"))).over(by_month),
+        "ybar_c": F.avg("y").over(by_month),
+    })
+    unseen = F.max(F.when(F.col("_future") & (F.col("n_c") == 0), F.lit(1))).over(by_key)
+    rows = rows.withColumn("seasonal", (F.col("n") > F.col("M") + 1) & unseen.isNull())
+
+    def pick(seasonal_col: str, line_col: str):
+        return F.when(F.col("seasonal"), F.col(seasonal_col)).otherwise(F.col(line_col))
+
+    rows = rows.withColumns({
+        "_g_n": pick("n_c", "n"), "_g_t": pick("tbar_c", "tbar"), "_g_y": pick("ybar_c", "ybar"),
+        "_dof": F.when(F.col("seasonal"), F.col("n") - F.col("M") - 1).otherwise(F.col("n") - 2),
+    })
     dt = F.col("t") - F.col("_g_t")
-    slope = fit_pts.groupBy(*keys).agg(
-        F.sum(dt * dt).alias("sxx"), F.sum(dt * (F.col("y") - F.col("_g_y"))).alias("sxy"))
-    slope = slope.withColumn("b", F.when(F.col("sxx") > 0, F.col("sxy") / F.col("sxx")).otherwise(F.lit(0.0)))
-    yhat = F.col("_g_y") + F.col("b") * (F.col("t") - F.col("_g_t"))
-    rss = fit_pts.join(slope, keys).groupBy(*keys).agg(F.sum(F.pow(F.col("y") - yhat, 2)).alias("rss"))
-    stats = slope.join(rss, keys)
-
-    rows = grouped(pts.drop("y").unionByName(ahead)).join(stats, keys)
+    rows = rows.withColumns({
+        "sxx": F.sum(F.when(seen, dt * dt)).over(by_key),
+        "sxy": F.sum(F.when(seen, dt * (F.col("y") - F.col("_g_y")))).over(by_key),
+    })
+    rows = rows.withColumn("b", F.when(F.col("sxx") > 0, F.col("sxy") / F.col("sxx")).otherwise(F.lit(0.0)))
+    yhat = F.col("_g_y") + F.col("b") * dt
+    rows = rows.withColumn("_yhat", yhat)
+    rows = rows.withColumn("rss", F.sum(F.when(seen, F.pow(F.col("y") - F.col("_yhat"), 2))).over(by_key))
     s2 = F.when(F.col("_dof") > 0, F.col("rss") / F.col("_dof"))
     lever = F.lit(1.0) + 1.0 / F.col("_g_n") + F.when(
-        F.col("sxx") > 0, F.pow(F.col("t") - F.col("_g_t"), 2) / F.col("sxx")).otherwise(F.lit(0.0))
+        F.col("sxx") > 0, F.pow(dt, 2) / F.col("sxx")).otherwise(F.lit(0.0))
     half = F.lit(z) * F.sqrt(s2 * lever)
-    est = F.when(F.col("n") >= 2, yhat)
+    est = F.when(F.col("n") >= 2, F.col("_yhat"))
     out = rows.select(*keys, "ds", est.alias("yhat"), (est - half).alias("lo"), (est + half).alias("hi"))
     return format_forecast(out, keys)
 

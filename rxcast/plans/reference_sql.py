@@ -1,8 +1,10 @@
 """DuckDB reference SQL for the queries SQL can state, used to test the Spark plans.
 
 Each query's SQL lives in ``sql/<query>.sql``; a first line ``-- uses: a, b`` names
-shared fragments (``sql/a.sql`` ...) that are prepended as common table expressions.
-Tables are expected as views named after the delivered tables.
+shared fragments (``sql/a.sql`` ...) that are prepended as common table expressions,
+and a trailing ``; approximate`` marks SQL whose floating-point sums may differ from
+Spark's in the last rounded digit. Tables are expected as views named after the
+delivered tables.
 """
 
 from __future__ import annotations
@@ -13,8 +15,18 @@ SQL_DIR = Path(__file__).with_name("sql")
 FRAGMENTS = {"silver", "product_mart", "team_mart"}
 
 
-def available() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in FRAGMENTS)
+def _header(name: str) -> tuple[list[str], bool]:
+    first = (SQL_DIR / f"{name}.sql").read_text().partition("\n")[0]
+    if not first.startswith("-- uses:"):
+        return [], False
+    uses, _, flags = first[len("-- uses:"):].partition(";")
+    return [u.strip() for u in uses.split(",") if u.strip()], "approximate" in flags
+
+
+def available(exact: bool = True) -> list[str]:
+    """Queries with reference SQL; with ``exact`` only those whose results match exactly."""
+    names = sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in FRAGMENTS)
+    return [n for n in names if _header(n)[1] != exact]
 
 
 def reference_sql(name: str) -> str:
@@ -22,7 +34,7 @@ def reference_sql(name: str) -> str:
     first, _, rest = body.partition("\n")
     if not first.startswith("-- uses:"):
         return body
-    parts = [u.strip() for u in first[len("-- uses:"):].split(",") if u.strip()]
+    parts = _header(name)[0]
     ctes = ",\n".join(f"{p} AS (\n{(SQL_DIR / f'{p}.sql').read_text()}\n)" for p in parts)
     rest = rest.lstrip()
     if rest[:5].upper() == "WITH ":

@@ -51,3 +51,18 @@ def test_matches_reference(spark, tables, name):
             a, b = a.astype(float), b.astype(float)
         same = (a == b) | (a.isna() & b.isna())
         assert same.all(), (c, a[~same].head(3).tolist(), b[~same].head(3).tolist())
+
+
+@pytest.mark.parametrize("name", available(exact=False))
+def test_matches_reference_within_a_cent(spark, tables, name):
+    folder, con = tables
+    got = normalise(getattr(q, name)(spark, folder).toPandas())
+    want = normalise(con.sql(reference_sql(name)).df())
+    assert list(got.columns) == list(want.columns) and len(got) == len(want)
+    for c in got.columns:
+        a, b = got[c], want[c]
+        if a.dtype.kind == "f":
+            close = ((a - b.astype(float)).abs() <= 0.011) | (a.isna() & b.isna())
+            assert close.all(), (c, a[~close].head(3).tolist(), b[~close].head(3).tolist())
+        else:
+            assert ((a.astype(str) == b.astype(str)) | (a.isna() & b.isna())).all(), c
