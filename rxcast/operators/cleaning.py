@@ -106,6 +106,31 @@ def as_of_date(as_of: str | _dt.date | None) -> Column:
     return as_date(as_of)
 
 
+def keep_positive(df: DataFrame, col: str) -> DataFrame:
+    """Keep rows whose ``col`` is above zero (nulls go too)."""
+    return df.where(F.col(col) > 0)
+
+
+def keep_positive_revenue(df: DataFrame) -> DataFrame:
+    return keep_positive(df, "revenue")
+
+
+def keep_positive_units(df: DataFrame) -> DataFrame:
+    return keep_positive(df, "units_sold")
+
+
+def drop_future_dates(df: DataFrame, col: str = "sale_date", as_of: str | _dt.date | None = None) -> DataFrame:
+    """Keep rows dated on or before ``as_of`` (default: today)."""
+    return df.where(F.col(col) <= as_of_date(as_of))
+
+
+def add_lineage(df: DataFrame, source_file: str | Column, version: str = schemas.PIPELINE_VERSION,
+                at: _dt.datetime | None = None) -> DataFrame:
+    """Bronze lineage columns: ingest time, the delivering file and the job version."""
+    src = F.lit(source_file) if isinstance(source_file, str) else source_file
+    return df.withColumns({"ingested_at": run_time(at), "source_file": src, "pipeline_version": F.lit(version)})
+
+
 def keep_valid_values(df: DataFrame, as_of: str | _dt.date | None = None) -> DataFrame:
     """Keep rows with revenue > 0, units_sold > 0 and sale_date <= as_of."""
     return df.where(valid_values(as_of))

@@ -50,6 +50,16 @@ def revenue_series(silver: DataFrame, keys: Sequence[str]) -> DataFrame:
     return out.select(*keys, "ds", "y")
 
 
+def select_series(df: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """Rows of the named series only; exact, case-sensitive match (pushed to the scan)."""
+    return df.where(F.col(key).isin(list(values)))
+
+
+def distinct_series(mart: DataFrame, keys: Sequence[str] = ("product",)) -> DataFrame:
+    """The series a forecast covers."""
+    return mart.select(*keys).distinct()
+
+
 def series_lengths(series: DataFrame, keys: Sequence[str] = ("product",)) -> DataFrame:
     keys = list(keys)
     return series.groupBy(*keys).agg(

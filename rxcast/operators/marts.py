@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxcast.functions import half_up_mean, money_total, percent_change
+from rxcast.session import ensure_checkpoint_dir
 
 PRODUCT_KEYS = ["sale_year", "sale_month", "category", "product", "subject_area"]
 TEAM_KEYS = ["sale_year", "sale_month", "sales_team", "category"]
@@ -45,6 +46,36 @@ def rank_in_period(df: DataFrame, period: Sequence[str], measure: str = "total_r
     return df.withColumn(name, F.rank().over(w))
 
 
+def spread_rank(df: DataFrame, period: Sequence[str], measure: str, name: str,
+                partitions: int | None = None) -> DataFrame:
+    """``rank()`` within each period by descending ``measure``, without one task per period.
+
+    A window partitioned by period sorts each period in a single task, which caps the
+    parallelism at the number of periods however large they grow. Instead the rows are
+    range-partitioned on ``(period, measure desc)`` -- equal keys always share a
+    partition, and earlier partitions hold strictly larger values of the same period --
+    ranked within each (partition, period), and shifted by the number of rows of that
+    period in earlier partitions. Those offsets come from a table of at most
+    ``partitions x periods`` rows, which is broadcast back.
+
+    The range-partitioned rows are checkpointed once to the shared checkpoint folder,
+    so the ranking and the offsets read them instead of recomputing the input.
+    """
+    period = list(period)
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or max(spark.sparkContext.defaultParallelism * 2, 1)
+    ranged = df.repartitionByRange(n, *[F.col(c) for c in period], F.col(measure).desc())
+    ranged = ranged.withColumn("_pid", F.spark_partition_id()).checkpoint()
+    local = F.rank().over(Window.partitionBy("_pid", *period).orderBy(F.col(measure).desc()))
+    ranked = ranged.withColumn("_local", local)
+    counts = ranged.groupBy("_pid", *period).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*period).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    out = ranked.join(F.broadcast(offsets), ["_pid", *period])
+    return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop("_pid", "_local", "_offset")
+
+
 def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    measure: str = "total_revenue", name: str = "prev_revenue") -> DataFrame:
     """The measure of the preceding row of the same keys (not the calendar period before)."""
@@ -144,6 +175,6 @@ def rep_monthly_revenue(silver: DataFrame) -> DataFrame:
         F.sum("_rows").cast("long").alias("record_count"),
         F.count("account_id").alias("account_count"),
     )
-    ranked = rank_in_period(reps, ["sale_year", "sale_month"], name="rep_rank")
+    ranked = spread_rank(reps, ["sale_year", "sale_month"], "total_revenue", "rep_rank")
     return ranked.select(*keys, "total_revenue", "total_units", "record_count",
                          "account_count", "rep_rank")

@@ -283,6 +283,19 @@ def mart_first_rows(product_mart: DataFrame, n: int = 5) -> DataFrame:
     return first.select(pos.alias("position"), *product_mart.columns)
 
 
+def sort_rows(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Ascending global sort, for outputs whose consumers read rows in order."""
+    return df.orderBy(*cols)
+
+
+def stack(frames: list[DataFrame]) -> DataFrame:
+    """``UNION ALL`` by column name; duplicates are kept."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def latest_rows(df: DataFrame, keys: list[str], order_col: str, n: int) -> DataFrame:
     """The n rows with the latest ``order_col`` per key (all rows if fewer)."""
     w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc())

@@ -114,3 +114,14 @@ def test_duplicate_report_versions(spark):
                   sale(record_id="solo"))
     r = reports.duplicate_record_report(df).collect()
     assert len(r) == 1 and (r[0].copies, r[0].versions, r[0].files, r[0].conflicting) == (4, 2, 2, True)
+
+
+def test_spread_rank_equals_window_rank(spark):
+    rows = [(y, m, f"r{i}", float((i * 37) % 11)) for y in (2023, 2024) for m in range(1, 4) for i in range(60)]
+    df = spark.createDataFrame(rows, "sale_year int, sale_month int, rep_id string, total_revenue double")
+    want = {(r.sale_year, r.sale_month, r.rep_id): r.rk
+            for r in marts.rank_in_period(df, ["sale_year", "sale_month"], name="rk").collect()}
+    for parts in (1, 3, 7, 16):
+        got = {(r.sale_year, r.sale_month, r.rep_id): r.rk
+               for r in marts.spread_rank(df, ["sale_year", "sale_month"], "total_revenue", "rk", parts).collect()}
+        assert got == want
