@@ -210,6 +210,20 @@ REJECT_REASONS = [
 ]
 
 
+# Repeated copies are re-expanded in chunks of at most this many rows per task.
+EXPAND_CHUNK = 1_000_000
+
+
+def _prepared_order(order_by: Sequence[str | Column] | None, cols: Sequence[str]) -> list[Column]:
+    """Silver's ranking, written over raw columns: parsed date and filled defaults."""
+    prepared = {"sale_date": strict_date("sale_date")}
+    prepared.update({c: F.coalesce(F.col(c), F.lit(v)) for c, v in schemas.DEFAULT_FILLS.items()})
+    named = list(FIRST_DELIVERED if order_by is None else order_by)
+    order = [prepared.get(o, F.col(o)).asc_nulls_last() if isinstance(o, str) else o for o in named]
+    order += [prepared.get(c, F.col(c)).asc_nulls_last() for c in cols if c != "record_id" and c not in named]
+    return order
+
+
 def silver_rejects(
     sales: DataFrame,
     as_of: str | _dt.date | None = None,
@@ -217,44 +231,48 @@ def silver_rejects(
 ) -> DataFrame:
     """Every input row that silver does not keep, unchanged, with the first rule that removed it.
 
-    One pass and one shuffle: rows that fail the required-field or date rules do not
-    take part in the per-record ranking, and are spread by a hash of the row instead
-    of sitting in one window partition under a null key.
+    Pre-aggregated so that no record id or group of identical copies lands in one task:
+    rows that pass the required-field and date rules are first collapsed to distinct
+    contents with a copy count (partial aggregation), silver's ranking picks each
+    record's kept content among those (cut to one per record map-side), and a join on
+    the record id -- which adaptive execution splits if one id is hot -- marks it. Each
+    content then yields ``copies - 1`` duplicates (``copies`` if it is not the kept one),
+    re-expanded in bounded chunks spread over tasks, and the kept content is checked
+    against the value rules. Rows failing the first rules never enter the join.
     """
-    raw_cols = [c for c in sales.columns]
+    raw_cols = list(sales.columns)
     parsed = strict_date("sale_date")
-    survives_prep = ~missing_required() & parsed.isNotNull()
-    df = sales.withColumns({"_date": parsed, "_prep": survives_prep})
-    # Rank on the values silver ranks on (parsed date, filled defaults), so the row kept
-    # here is exactly the row silver keeps.
-    prepared_values = {"sale_date": F.col("_date")}
-    prepared_values.update({c: F.coalesce(F.col(c), F.lit(v)) for c, v in schemas.DEFAULT_FILLS.items()})
-    order = []
-    named = list(FIRST_DELIVERED if order_by is None else order_by)
-    for o in named:
-        if isinstance(o, str):
-            order.append(prepared_values.get(o, F.col(o)).asc_nulls_last())
-        else:
-            order.append(o)
+    early_reason = F.when(missing_required(), F.lit("missing_field")).when(parsed.isNull(), F.lit("bad_date"))
+    early = sales.withColumn("reason", early_reason).where(F.col("reason").isNotNull())
+
+    survivors = sales.where(~missing_required() & parsed.isNotNull())
+    contents = survivors.groupBy(*raw_cols).agg(F.count(F.lit(1)).alias("_copies"))
+    w = Window.partitionBy("record_id").orderBy(*_prepared_order(order_by, raw_cols))
+    kept = (contents.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+            .select(*[F.col(c).alias(f"_k_{c}") for c in raw_cols]))
+    j = contents.join(kept, contents["record_id"] == kept["_k_record_id"])
+    same = F.lit(True)
     for c in raw_cols:
-        if c != "record_id" and c not in named:
-            order.append(prepared_values.get(c, F.col(c)).asc_nulls_last())
-    w = Window.partitionBy(
-        F.when(F.col("_prep"), F.col("record_id")),
-        F.when(~F.col("_prep"), F.xxhash64(*[F.col(c) for c in raw_cols])),
-    ).orderBy(*order)
-    ranked = df.withColumn("_rn", F.row_number().over(w))
+        same = same & F.col(c).eqNullSafe(F.col(f"_k_{c}"))
+    j = j.withColumn("_is_kept", same)
+
+    n_dup = F.col("_copies") - F.when(F.col("_is_kept"), 1).otherwise(0)
+    chunks = F.sequence(F.lit(0), F.floor((n_dup - 1) / EXPAND_CHUNK).cast("long"))
+    dup_chunks = (j.where(n_dup > 0).select(*raw_cols, n_dup.alias("_n"), F.explode(chunks).alias("_c"))
+                  .withColumn("_len", F.least(F.lit(EXPAND_CHUNK), F.col("_n") - F.col("_c") * EXPAND_CHUNK)))
+    duplicates = (dup_chunks.repartition("_c", *raw_cols)
+                  .select(*raw_cols, F.explode(F.array_repeat(F.lit("duplicate"), F.col("_len").cast("int")))
+                          .alias("reason")))
+
     as_of_c = as_of_date(as_of)
-    reason = (
-        F.when(missing_required(), F.lit("missing_field"))
-        .when(F.col("_date").isNull(), F.lit("bad_date"))
-        .when(F.col("_rn") > 1, F.lit("duplicate"))
-        .when(~(F.col("revenue") > 0), F.lit("revenue_not_positive"))
+    value_reason = (
+        F.when(~(F.col("revenue") > 0), F.lit("revenue_not_positive"))
         .when(F.col("units_sold").isNull() | ~(F.col("units_sold") > 0), F.lit("units_not_positive"))
-        .when(F.col("_date") > as_of_c, F.lit("future_date"))
+        .when(parsed > as_of_c, F.lit("future_date"))
     )
-    out = ranked.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    return out.select(*raw_cols, "reason")
+    invalid_kept = (j.where(F.col("_is_kept")).withColumn("reason", value_reason)
+                    .where(F.col("reason").isNotNull()).select(*raw_cols, "reason"))
+    return early.select(*raw_cols, "reason").unionByName(duplicates).unionByName(invalid_kept)
 
 
 def dedupe_sale_records(sales: DataFrame, order_by: Sequence[str | Column] | None = None) -> DataFrame:

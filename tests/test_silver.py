@@ -130,3 +130,11 @@ def test_latest_version_wins(spark):
             sale(record_id="b", revenue=10.0), sale(record_id="b", revenue=-10.0, received_at=T0 + dt.timedelta(days=3))]
     out = cleaning.latest_versions(sales_df(spark, *rows), as_of=AS_OF).collect()
     assert [(r.record_id, r.revenue) for r in out] == [("a", 20.0)]
+
+
+def test_rejects_expand_large_copy_groups_in_chunks(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "EXPAND_CHUNK", 3)
+    rows = [sale(record_id="hot")] * 10 + [sale(record_id="hot", revenue=1.0, received_at=T0 + dt.timedelta(days=2))] * 4
+    out = cleaning.silver_rejects(sales_df(spark, *rows), as_of=AS_OF).collect()
+    assert len(out) == 13 and {r.reason for r in out} == {"duplicate"}
+    assert sum(1 for r in out if r.revenue == 1.0) == 4
