@@ -143,3 +143,22 @@ def test_daily_run_counts_and_rerun(spark, tmp_dir):
     assert first["bronze"] == 30 and first["silver"] == 30 and first["product_monthly"] == 9
     assert first["forecast"] == 9 + 6
     assert jobs.read_bronze(spark, f"{tmp_dir}/bronze/pharma_sales").count() == 30
+
+
+def test_feed_files_numbered_across_splits(spark, tmp_dir):
+    lines = [HEADER] + [GOOD.replace("id1", f"id{i}") for i in range(400)] + ["", "id-last,x"]
+    with open(os.path.join(tmp_dir, "big.csv"), "w", newline="") as fh:
+        fh.write("\n".join(lines) + "\n")
+    with open(os.path.join(tmp_dir, "small.csv"), "w", newline="") as fh:
+        fh.write(HEADER + "\n" + GOOD + "\r\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = feed_csv.read_feed_files(spark, tmp_dir)
+        assert got.rdd.getNumPartitions() >= 1
+        rows = {(r.file_name, r.line_no): r.line for r in got.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(rows) == len(lines) + 2
+    assert all(rows[("big.csv", i + 1)] == l for i, l in enumerate(lines))
+    assert rows[("small.csv", 2)] == GOOD + "\r"
