@@ -82,3 +82,12 @@ def test_upsert_latest_wins_and_deletes(spark, tmp_dir):
     assert got == {("a", 20.0), ("c", 7.0)}
     want = cleaning.latest_versions(sales_df(spark, *(b1 + b2)), as_of=AS_OF)
     assert got == {(r.record_id, r.revenue) for r in want.collect()}
+    # Compaction keeps the table; a later batch still merges on top of the snapshot.
+    upsert.compact(spark, table)
+    assert {(r.record_id, r.revenue) for r in upsert.read_current(spark, table).collect()} == got
+    land_sales(spark, landing, [sale(record_id="a", revenue=-1.0, received_at=T0 + dt.timedelta(days=5)),
+                                sale(record_id="b", revenue=30.0, received_at=T0 + dt.timedelta(days=5))])
+    upsert.start_silver_upsert(spark, landing, table, ckpt, as_of=AS_OF).awaitTermination()
+    after = {(r.record_id, r.revenue) for r in upsert.read_current(spark, table).collect()}
+    assert after == {("b", 30.0), ("c", 7.0)}
+
