@@ -302,10 +302,6 @@ def latest_rows(df: DataFrame, keys: list[str], order_col: str, n: int) -> DataF
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 
 
-def as_of_literal(as_of: _dt.date) -> str:
-    return as_of.isoformat()
-
-
 def correction_impact(first: DataFrame, latest: DataFrame) -> DataFrame:
     """Per month and product: rows and revenue in first-delivered against latest silver."""
     keys = ["sale_year", "sale_month", "product"]

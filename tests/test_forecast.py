@@ -89,3 +89,15 @@ def test_t_quantiles():
     assert forecast.t_quantile_975(2) == pytest.approx(4.303, abs=1e-3)
     assert forecast.t_quantile_975(10) == pytest.approx(2.228, abs=5e-3)
     assert forecast.t_quantile_975(1000) == pytest.approx(1.962, abs=2e-3)
+
+
+def test_series_helpers(spark):
+    from rxcast.operators import reports
+
+    s = series_df(spark, [("A", month(1), 1.0), ("A", month(0), 2.0), ("B", month(0), 3.0)])
+    assert [r.product for r in forecast.distinct_series(s).orderBy("product").collect()] == ["A", "B"]
+    assert forecast.select_series(s, "product", ["A"]).count() == 2
+    assert forecast.select_series(s, "product", ["a"]).count() == 0
+    ordered = reports.sort_rows(s, ["product", "ds"]).collect()
+    assert [(r.product, r.ds) for r in ordered] == [("A", month(0)), ("A", month(1)), ("B", month(0))]
+    assert reports.stack([s, s]).count() == 6

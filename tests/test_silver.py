@@ -138,3 +138,15 @@ def test_rejects_expand_large_copy_groups_in_chunks(spark, monkeypatch):
     out = cleaning.silver_rejects(sales_df(spark, *rows), as_of=AS_OF).collect()
     assert len(out) == 13 and {r.reason for r in out} == {"duplicate"}
     assert sum(1 for r in out if r.revenue == 1.0) == 4
+
+
+def test_single_step_helpers(spark):
+    df = sales_df(spark, sale(record_id="a"), sale(record_id="b", revenue=0.0), sale(record_id="c", units_sold=-1),
+                  sale(record_id="d", sale_date="2031-01-01"))
+    parsed = cleaning.parse_sale_date(df)
+    assert {r.record_id for r in cleaning.keep_positive_revenue(parsed).collect()} == {"a", "c", "d"}
+    assert {r.record_id for r in cleaning.keep_positive_units(parsed).collect()} == {"a", "b", "d"}
+    assert {r.record_id for r in cleaning.drop_future_dates(parsed, as_of=AS_OF).collect()} == {"a", "b", "c"}
+    at = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    r = cleaning.add_lineage(df.drop("source_file"), "feed.csv", at=at).first()
+    assert (r.source_file, r.pipeline_version, r.ingested_at) == ("feed.csv", "1.0.0", dt.datetime(2024, 1, 1))
