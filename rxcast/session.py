@@ -63,3 +63,28 @@ def ship_code_to_workers() -> None:
         cloudpickle.register_pickle_by_value(package)
     except ValueError:
         pass
+
+
+def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes``.
+
+    Shuffle partitions are set so that each holds about ``partition_bytes`` before
+    adaptive execution coalesces small ones and splits skewed join partitions; scans
+    are split at the same size.
+    """
+    partitions = max(1, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str], override: bool = False) -> None:
+    """Set each setting the session has not set yet (all of them with ``override``)."""
+    for key, value in settings.items():
+        if override or spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)

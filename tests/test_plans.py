@@ -40,3 +40,12 @@ def test_forecast_is_one_grouped_job(spark, sf001):
 
 def test_data_dir_is_set(data_root):
     assert os.path.isdir(os.path.join(data_root, "sf0.01"))
+
+
+def test_scale_settings():
+    from rxcast.session import scale_settings
+
+    s = scale_settings(100 * 2**40)
+    assert int(s["spark.sql.shuffle.partitions"]) == 409600
+    assert s["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert scale_settings(1)["spark.sql.shuffle.partitions"] == "1"
