@@ -52,6 +52,14 @@ class LayerPaths:
     def forecast_csv(self) -> str:
         return f"{self.base}/output/sales_forecast"
 
+    @property
+    def bad_lines(self) -> str:
+        return f"{self.base}/quarantine/feed_bad_lines"
+
+    @property
+    def silver_rejects(self) -> str:
+        return f"{self.base}/quarantine/silver_rejects"
+
 
 def write_counted(df: DataFrame, path: str, partition_by: list[str], name: str) -> int:
     """Write a layer and return its row count, measured while writing."""
@@ -61,6 +69,9 @@ def write_counted(df: DataFrame, path: str, partition_by: list[str], name: str)
 
 
 def bronze_stage(spark: SparkSession, lines: DataFrame, paths: LayerPaths, at: _dt.datetime) -> int:
+    """Write bronze, and quarantine the malformed lines so senders can fix and resend them."""
+    bad = write_counted(feed_csv.bad_lines(lines), paths.bad_lines, [], "feed_bad_lines")
+    log.info("bronze: %d malformed lines quarantined", bad)
     return write_counted(feed_csv.bronze_rows(lines, at), paths.bronze, schemas.BRONZE_PARTITIONS, "bronze")
 
 
@@ -75,7 +86,10 @@ def silver_stage(spark: SparkSession, paths: LayerPaths, as_of, at: _dt.datetime
     bronze = read_bronze(spark, paths.bronze, with_line_no=True).observe(before, F.count(F.lit(1)).alias("rows"))
     silver = cleaning.silver_clean(bronze, as_of=as_of, at=at, order_by=["source_file", "_line_no"])
     after = write_counted(silver.drop("_line_no"), paths.silver, schemas.SILVER_PARTITIONS, "silver")
-    log.info("silver: %d rows before cleaning, %d after", int(before.get["rows"]), after)
+    rejects = cleaning.silver_rejects(read_bronze(spark, paths.bronze, with_line_no=True), as_of=as_of,
+                                      order_by=["source_file", "_line_no"])
+    rejected = write_counted(rejects.drop("_line_no"), paths.silver_rejects, [], "silver_rejects")
+    log.info("silver: %d rows before cleaning, %d after, %d quarantined", int(before.get["rows"]), after, rejected)
     return after
 
 

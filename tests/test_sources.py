@@ -143,6 +143,8 @@ def test_daily_run_counts_and_rerun(spark, tmp_dir):
     assert first["bronze"] == 30 and first["silver"] == 30 and first["product_monthly"] == 9
     assert first["forecast"] == 9 + 6
     assert jobs.read_bronze(spark, f"{tmp_dir}/bronze/pharma_sales").count() == 30
+    assert spark.read.parquet(f"{tmp_dir}/quarantine/silver_rejects").count() == 0
+    assert spark.read.parquet(f"{tmp_dir}/quarantine/feed_bad_lines").count() == 0
 
 
 def test_feed_files_numbered_across_splits(spark, tmp_dir):
