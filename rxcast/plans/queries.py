@@ -274,3 +274,8 @@ def product_region_forecast_backtest(spark: SparkSession, base_dir: str) -> Data
     """Last-six-months holdout score of the forecast model on every product and region series."""
     series = forecast.revenue_series(silver(spark, base_dir), ["product", "region"])
     return forecast.backtest(series, ["product", "region"])
+
+
+def feed_file_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per delivered file: line counts, malformed lines by reason, distinct ids, header check."""
+    return feed_csv.feed_file_summary(feed_lines(spark, base_dir))

@@ -48,7 +48,7 @@ def test_bad_lines_reasons(spark):
 
 
 def test_header_skipped_whatever_it_says(spark):
-    lines = ["﻿RECORD_ID,whatever", GOOD]
+    lines = ["\ufeffRECORD_ID,whatever", GOOD]
     assert feed_csv.parse_lines(lines_df(spark, lines)).count() == 1
 
 
@@ -164,3 +164,23 @@ def test_feed_files_numbered_across_splits(spark, tmp_dir):
     assert len(rows) == len(lines) + 2
     assert all(rows[("big.csv", i + 1)] == l for i, l in enumerate(lines))
     assert rows[("small.csv", 2)] == GOOD + "\r"
+
+
+def test_feed_file_summary_against_brute_force(spark):
+    # Made-up delivered lines, deliberately malformed in places.
+    files = {
+        "a.csv": ["\ufeff" + HEADER.upper(), GOOD, GOOD, "", "short,line", GOOD.replace(",10,", ",x,"), "\r"],
+        "b.csv": ["id,whatever", GOOD.replace("id1", "id2"), '"open,' + GOOD],
+    }
+    rows = [(f, i + 1, l) for f, ls in files.items() for i, l in enumerate(ls)]
+    df = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    got = {r.file_name: r for r in feed_csv.feed_file_summary(df).collect()}
+    bad = {(r.file_name, r.line_no): r.reason for r in feed_csv.bad_lines(df).collect()}
+    for f, ls in files.items():
+        data = [i + 1 for i, l in enumerate(ls) if i > 0 and l.rstrip("\r") != ""]
+        r = got[f]
+        assert (r.lines, r.data_lines, r.empty_lines) == (len(ls), len(data), len(ls) - 1 - len(data))
+        assert r.field_count_lines == sum(1 for (ff, _), why in bad.items() if ff == f and why == "field_count")
+        assert r.bad_number_lines == sum(1 for (ff, _), why in bad.items() if ff == f and why == "bad_number")
+    assert got["a.csv"].header_ok and not got["b.csv"].header_ok
+    assert (got["a.csv"].record_ids, got["b.csv"].record_ids) == (2, 2)
