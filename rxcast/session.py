@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -88,3 +89,30 @@ def apply_settings(spark: SparkSession, settings: dict[str, str], override: bool
     for key, value in settings.items():
         if override or spark.conf.get(key, None) in (None, ""):
             spark.conf.set(key, value)
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str):
+    """Temporarily change one session setting (restored on exit)."""
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
+
+
+def start_stateful(spark: SparkSession, writer, state_partitions: int | None = None, path: str | None = None):
+    """Start a stateful streaming query with its own state partition count.
+
+    A stream copies the session's settings when it starts, and its first batch fixes
+    the number of state partitions in the checkpoint; the session default (often 200)
+    would give that many state stores per micro-batch however small the stream. The
+    default here is twice the cluster's default parallelism.
+    """
+    n = state_partitions or max(spark.sparkContext.defaultParallelism * 2, 1)
+    with session_setting(spark, "spark.sql.shuffle.partitions", str(n)):
+        return writer.start(path) if path else writer.start()

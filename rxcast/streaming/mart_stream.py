@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rxcast import schemas
 from rxcast.functions import exact_money
 from rxcast.operators.marts import PRODUCT_KEYS
+from rxcast.session import start_stateful
 from rxcast.sources.layers import HIDDEN_PREFIX, read_layer, write_layer
 
 TOTAL_COLUMNS = PRODUCT_KEYS + ["total_revenue", "total_units", "record_count", "avg_unit_price"]
@@ -47,7 +48,9 @@ def finish_totals(df: DataFrame) -> DataFrame:
 
 
 def start_product_totals(spark: SparkSession, silver_dir: str, totals_dir: str, checkpoint: str,
-                         available_now: bool = True, processing_time: str = "1 minute") -> StreamingQuery:
+                         available_now: bool = True, processing_time: str = "1 minute",
+                         state_partitions: int | None = None) -> StreamingQuery:
+    """Keep the totals table current from the silver stream; replaced after every batch."""
     totals = running_totals(_silver_stream(spark, silver_dir))
 
     def replace(batch: DataFrame, batch_id: int) -> None:
@@ -56,7 +59,7 @@ def start_product_totals(spark: SparkSession, silver_dir: str, totals_dir: str,
     writer = (totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(replace))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return start_stateful(spark, writer, state_partitions)
 
 
 def _silver_stream(spark: SparkSession, silver_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rxcast import schemas
 from rxcast.operators import cleaning
+from rxcast.session import start_stateful
 from rxcast.sources.layers import with_partition_copies
 
 _TIE_BREAK = [c for c in schemas.SALES_COLUMNS if c not in ("record_id", "received_at", "source_file")]
@@ -61,7 +62,8 @@ def newly_decided(decided: DataFrame, as_of: str | _dt.date | None = None) -> Da
 
 def start_silver_first_wins(spark: SparkSession, source_dir: str, silver_path: str, checkpoint: str,
                             as_of: str | _dt.date | None = None, available_now: bool = True,
-                            processing_time: str = "1 minute") -> StreamingQuery:
+                            processing_time: str = "1 minute",
+                            state_partitions: int | None = None) -> StreamingQuery:
     """Stream landed sales Parquet files into a silver layer partitioned by category and year."""
     use_rocksdb_state(spark)
     stream = spark.readStream.schema(schemas.SALES_SCHEMA).parquet(source_dir)
@@ -76,4 +78,4 @@ def start_silver_first_wins(spark: SparkSession, source_dir: str, silver_path: s
     writer = (decided.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(append))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return start_stateful(spark, writer, state_partitions)
