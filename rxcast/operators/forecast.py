@@ -1,6 +1,6 @@
 """Monthly revenue series and their forecasts.
 
-Two models share one output contract (``date, forecasted_revenue, lower_bound,
+Two models share one output shape (``date, forecasted_revenue, lower_bound,
 upper_bound`` plus the series keys; history rows and ``periods`` future month starts):
 
 * ``seasonal_linear_forecast`` -- one slope plus a level per calendar month, solved in

@@ -1,4 +1,4 @@
-"""Silver cleaning: the base cases of the original job plus every edge decision."""
+"""Silver cleaning: the basic cases plus every edge decision of the cleaning rules."""
 
 import datetime as dt
 
