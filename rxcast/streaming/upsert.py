@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,10 +51,13 @@ def latest_first() -> list:
 
 
 def _commits(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The commit log, or None before the first commit (any other read error is raised)."""
     try:
         return spark.read.schema(COMMIT_SCHEMA).parquet(f"{table_dir}/_commits")
-    except Exception:
-        return None
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def _commit(spark: SparkSession, table_dir: str, batch_id: int, kind: str, at: _dt.datetime) -> None:

@@ -91,3 +91,54 @@ def test_upsert_latest_wins_and_deletes(spark, tmp_dir):
     after = {(r.record_id, r.revenue) for r in upsert.read_current(spark, table).collect()}
     assert after == {("b", 30.0), ("c", 7.0)}
 
+
+
+def _fails(query):
+    try:
+        query.awaitTermination()
+    except Exception:
+        return True
+    return False
+
+
+def test_bronze_stream_survives_a_failed_batch(spark, tmp_dir):
+    landing, out, ckpt = f"{tmp_dir}/landing", f"{tmp_dir}/bronze", f"{tmp_dir}/ckpt"
+    land_csv(landing, "a.csv", [line(i) for i in range(4)])
+    # A plain file where the output folder should be makes the batch fail mid-way.
+    with open(out, "w") as fh:
+        fh.write("blocked")
+    assert _fails(bronze_stream.start_bronze_ingest(spark, landing, out, ckpt))
+    os.remove(out)
+    land_csv(landing, "b.csv", [line(i) for i in range(4, 6)])
+    bronze_stream.start_bronze_ingest(spark, landing, out, ckpt).awaitTermination()
+    rows = read_bronze(spark, out).collect()
+    assert sorted(r.record_id for r in rows) == [f"id{i}" for i in range(6)]
+
+
+def test_first_wins_survives_a_failed_batch(spark, tmp_dir):
+    landing, out, ckpt = f"{tmp_dir}/landing", f"{tmp_dir}/silver", f"{tmp_dir}/ckpt"
+    first = [sale(record_id="a", revenue=10.0), sale(record_id="b", revenue=3.0)]
+    land_sales(spark, landing, first)
+    with open(out, "w") as fh:
+        fh.write("blocked")
+    assert _fails(silver_stream.start_silver_first_wins(spark, landing, out, ckpt, as_of=AS_OF))
+    os.remove(out)
+    later = [sale(record_id="a", revenue=99.0, received_at=T0 + dt.timedelta(days=9))]
+    land_sales(spark, landing, later)
+    silver_stream.start_silver_first_wins(spark, landing, out, ckpt, as_of=AS_OF).awaitTermination()
+    got = read_layer(spark, out, schemas.SILVER_SCHEMA, schemas.SILVER_PARTITIONS).collect()
+    assert sorted((r.record_id, r.revenue) for r in got) == [("a", 10.0), ("b", 3.0)]
+
+
+def test_upsert_survives_a_failed_commit(spark, tmp_dir):
+    landing, table, ckpt = f"{tmp_dir}/landing", f"{tmp_dir}/table", f"{tmp_dir}/ckpt"
+    land_sales(spark, landing, [sale(record_id="a", revenue=10.0)])
+    os.makedirs(table)
+    with open(f"{table}/_commits", "w") as fh:
+        fh.write("blocked")
+    assert _fails(upsert.start_silver_upsert(spark, landing, table, ckpt, as_of=AS_OF))
+    os.remove(f"{table}/_commits")
+    land_sales(spark, landing, [sale(record_id="a", revenue=12.0, received_at=T0 + dt.timedelta(days=1))])
+    upsert.start_silver_upsert(spark, landing, table, ckpt, as_of=AS_OF).awaitTermination()
+    got = [(r.record_id, r.revenue) for r in upsert.read_current(spark, table).collect()]
+    assert got == [("a", 12.0)]
