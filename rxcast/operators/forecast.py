@@ -198,9 +198,12 @@ class AdditiveModel:
     * season: Fourier terms of a 365.25-day period with a wider prior;
     * noise: estimated with the effective degrees of freedom of the penalised fit;
       intervals are posterior-predictive with a Student t quantile.
+
+    Two Fourier pairs by default: on two years of monthly points, held-out months were
+    predicted slightly better than with three or four, at the same interval coverage.
     """
 
-    def __init__(self, fourier_order: int = 3, changepoints: int = 25, changepoint_range: float = 0.8,
+    def __init__(self, fourier_order: int = 2, changepoints: int = 25, changepoint_range: float = 0.8,
                  changepoint_scale: float = 0.05, season_scale: float = 0.3, trend_scale: float = 5.0):
         self.fourier_order = fourier_order
         self.changepoints = changepoints
