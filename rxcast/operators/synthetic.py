@@ -6,6 +6,8 @@ size. Products, categories and the descriptive domains come from the reference t
 (indexed and broadcast after a size check); the other fields follow fixed ranges:
 dates uniform over 2023-01-01..2024-12-31, units 1..100, list price 1,000..50,000, and
 revenue = unrounded price x units x uniform(0.8, 1.2), rounded to 2 places.
+
+Export the rows as headered CSV with ``rxcast.sources.csv_files.write_csv``.
 """
 
 from __future__ import annotations

@@ -7,7 +7,7 @@ T0 = dt.datetime(2023, 3, 1, 8, 0, tzinfo=dt.timezone.utc)
 
 
 def sale(**over):
-    """One landed sale row with sensible values; keyword arguments override fields."""
+    """One landed sale row, made up for the tests; keyword arguments override fields."""
     row = {
         "record_id": "REC001", "sale_date": "2023-01-01", "product": "EYLEA", "category": "ANTIVEGF",
         "subject_area": "SYMPHONY", "sales_team": "MS_ZIP", "zip_code": "ZIP001", "account_id": "ACC001",

@@ -11,6 +11,7 @@ from tests.helpers import T0, sale, sales_df
 
 AS_OF = dt.date(2025, 1, 1)
 
+# Generated sale rows, made up for the test, with dirty values of every kind.
 rows = st.lists(
     st.builds(
         lambda rid, day, prod, cat, team, units, rev, late, src: sale(

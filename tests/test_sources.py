@@ -23,6 +23,7 @@ def lines_df(spark, lines, name="f.csv"):
 
 
 def test_parse_quotes_nulls_and_numbers(spark):
+    # Delivered lines made up for the test, some deliberately malformed.
     lines = [HEADER, GOOD,
              'id2,2023-01-05,"A, B","",SYMPHONY,,01234,ACC1,oops,1e3,"1,234.50",NY,REP1',
              'id3,2023-01-05,"say ""hi""",X',
@@ -42,6 +43,7 @@ def test_parse_quotes_nulls_and_numbers(spark):
 
 
 def test_bad_lines_reasons(spark):
+    # Deliberately malformed lines, made up for the test.
     lines = [HEADER, GOOD, "id2,x", GOOD.replace(",10,", ",2.0,"), '"unclosed,' + GOOD, GOOD, ""]
     bad = {r.line_no: r.reason for r in feed_csv.bad_lines(lines_df(spark, lines)).collect()}
     assert bad == {3: "field_count", 4: "bad_number", 5: "field_count"}
@@ -53,12 +55,14 @@ def test_header_skipped_whatever_it_says(spark):
 
 
 def test_strict_read_fails_naming_the_line(spark):
+    # The short line is deliberately malformed, made up for the test.
     with pytest.raises(feed_csv.MalformedFeedError, match="line 3 in file f.csv"):
         feed_csv.read_strict(lines_df(spark, [HEADER, GOOD, "short,line"]))
     assert feed_csv.read_strict(lines_df(spark, [HEADER, GOOD])).count() == 1
 
 
 def test_read_feed_files_from_disk(spark, tmp_dir):
+    # A delivered file made up for the test.
     with open(os.path.join(tmp_dir, "day1.csv"), "w", newline="") as fh:
         fh.write(HEADER + "\r\n" + GOOD + "\r\n\r\n" + GOOD.replace("id1", "id9") + "\n")
     lines = feed_csv.read_feed_files(spark, tmp_dir)
@@ -89,6 +93,7 @@ def test_empty_layer_reads_with_schema(spark, tmp_dir):
 
 
 def test_csv_export_round_trip(spark, tmp_dir):
+    # Awkward text values made up for the test.
     rows = [sale(record_id="a", product='x, "quoted"', category=""), sale(record_id="b", product=None, region="\tNY "),
             sale(record_id="c", product="\u0001odd", revenue=float("nan"), sales_amount=0.1 + 0.2),
             sale(record_id="d", product="multi\nline", rep_id="é" * 300)]

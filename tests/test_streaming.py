@@ -15,6 +15,7 @@ HEADER = ",".join(schemas.RAW_COLUMNS)
 
 
 def land_csv(folder, name, rows):
+    """Write a delivered CSV file made up for the test."""
     os.makedirs(folder, exist_ok=True)
     with open(os.path.join(folder, name), "w", newline="") as fh:
         fh.write("\n".join([HEADER] + rows) + "\n")
