@@ -297,3 +297,28 @@ def latest_versions(
     current = dedupe(prepared, "record_id", latest_first)
     out = finish(keep_valid_values(current, as_of), at)
     return out.select(*silver_columns(out))
+
+
+def first_and_latest(
+    sales: DataFrame,
+    as_of: str | _dt.date | None = None,
+    at: _dt.datetime | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Silver under both choices of a record's row -- first delivered and latest -- from one shuffle.
+
+    Both rankings partition the prepared rows by record id, so one exchange serves the
+    two ``row_number`` windows; the two views then read the same ranked rows. Each
+    view equals :func:`silver_clean` and :func:`latest_versions` respectively.
+    """
+    prepared = prepare(sales)
+    first_w = Window.partitionBy("record_id").orderBy(*dedupe_order(prepared, None))
+    latest_first = [F.col("received_at").desc_nulls_last(), F.col("source_file").desc_nulls_last()]
+    latest_w = Window.partitionBy("record_id").orderBy(*dedupe_order(prepared, latest_first))
+    ranked = prepared.withColumns({"_first": F.row_number().over(first_w), "_latest": F.row_number().over(latest_w)})
+
+    def view(flag: str) -> DataFrame:
+        kept = keep_valid_values(ranked.where(F.col(flag) == 1).drop("_first", "_latest"), as_of)
+        out = finish(kept, at)
+        return out.select(*silver_columns(out))
+
+    return view("_first"), view("_latest")

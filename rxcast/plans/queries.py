@@ -167,9 +167,7 @@ def mart_first_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def correction_impact_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    raw = sales(spark, base_dir)
-    first = cleaning.silver_clean(raw, as_of=AS_OF, at=RUN_AT)
-    latest = cleaning.latest_versions(raw, as_of=AS_OF, at=RUN_AT)
+    first, latest = cleaning.first_and_latest(sales(spark, base_dir), as_of=AS_OF, at=RUN_AT)
     return reports.correction_impact(first, latest)
 
 

@@ -150,3 +150,13 @@ def test_single_step_helpers(spark):
     at = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     r = cleaning.add_lineage(df.drop("source_file"), "feed.csv", at=at).first()
     assert (r.source_file, r.pipeline_version, r.ingested_at) == ("feed.csv", "1.0.0", dt.datetime(2024, 1, 1))
+
+
+def test_first_and_latest_views_equal_their_single_forms(spark):
+    rows = [sale(record_id=f"r{i % 9}", revenue=float(i % 5) - 1.0, units_sold=1 + i % 3,
+                 received_at=T0 + dt.timedelta(days=i % 4), source_file=f"f{i % 2}.csv") for i in range(60)]
+    df = sales_df(spark, *rows)
+    first, latest = cleaning.first_and_latest(df, as_of=AS_OF)
+    key = lambda d: sorted(map(tuple, d.drop("silver_processed_at").collect()))
+    assert key(first) == key(cleaning.silver_clean(df, as_of=AS_OF))
+    assert key(latest) == key(cleaning.latest_versions(df, as_of=AS_OF))
