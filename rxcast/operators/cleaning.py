@@ -299,26 +299,37 @@ def latest_versions(
     return out.select(*silver_columns(out))
 
 
-def first_and_latest(
+def first_and_latest_tagged(
     sales: DataFrame,
     as_of: str | _dt.date | None = None,
     at: _dt.datetime | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Silver under both choices of a record's row -- first delivered and latest -- from one shuffle.
+) -> DataFrame:
+    """Silver under both choices of a record's row, in one table with a ``view`` column.
 
-    Both rankings partition the prepared rows by record id, so one exchange serves the
-    two ``row_number`` windows; the two views then read the same ranked rows. Each
-    view equals :func:`silver_clean` and :func:`latest_versions` respectively.
+    ``view`` is ``'first'`` (first delivered, as :func:`silver_clean`) or ``'latest'``
+    (as :func:`latest_versions`). Both rankings partition the prepared rows by record
+    id, so one exchange serves the two ``row_number`` windows, and a row kept by both
+    choices is emitted once per view.
     """
     prepared = prepare(sales)
     first_w = Window.partitionBy("record_id").orderBy(*dedupe_order(prepared, None))
     latest_first = [F.col("received_at").desc_nulls_last(), F.col("source_file").desc_nulls_last()]
     latest_w = Window.partitionBy("record_id").orderBy(*dedupe_order(prepared, latest_first))
     ranked = prepared.withColumns({"_first": F.row_number().over(first_w), "_latest": F.row_number().over(latest_w)})
+    tags = F.filter(F.array(F.when(F.col("_first") == 1, F.lit("first")),
+                            F.when(F.col("_latest") == 1, F.lit("latest"))), lambda t: t.isNotNull())
+    rows = (ranked.where((F.col("_first") == 1) | (F.col("_latest") == 1))
+            .withColumn("view", F.explode(tags)).drop("_first", "_latest"))
+    out = finish(keep_valid_values(rows, as_of), at)
+    return out.select(*silver_columns(out.drop("view")), "view")
 
-    def view(flag: str) -> DataFrame:
-        kept = keep_valid_values(ranked.where(F.col(flag) == 1).drop("_first", "_latest"), as_of)
-        out = finish(kept, at)
-        return out.select(*silver_columns(out))
 
-    return view("_first"), view("_latest")
+def first_and_latest(
+    sales: DataFrame,
+    as_of: str | _dt.date | None = None,
+    at: _dt.datetime | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The first-delivered and latest silver views as two DataFrames (see the tagged form)."""
+    tagged = first_and_latest_tagged(sales, as_of, at)
+    return (tagged.where(F.col("view") == "first").drop("view"),
+            tagged.where(F.col("view") == "latest").drop("view"))

@@ -302,6 +302,27 @@ def latest_rows(df: DataFrame, keys: list[str], order_col: str, n: int) -> DataF
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 
 
+def correction_impact_tagged(tagged: DataFrame) -> DataFrame:
+    """Per month and product: rows and revenue of both views of a ``view``-tagged silver.
+
+    One aggregate covers both views, so neither view is computed twice and no join is
+    needed; months present in only one view get zeros for the other.
+    """
+    keys = ["sale_year", "sale_month", "product"]
+    is_first, is_latest = F.col("view") == "first", F.col("view") == "latest"
+    zero = F.lit(0).cast("decimal(28,4)")
+    out = tagged.groupBy(*keys).agg(
+        F.count(F.when(is_first, 1)).alias("first_records"),
+        F.count(F.when(is_latest, 1)).alias("latest_records"),
+        F.coalesce(F.sum(F.when(is_first, exact_money("revenue"))), zero).alias("_f"),
+        F.coalesce(F.sum(F.when(is_latest, exact_money("revenue"))), zero).alias("_l"),
+    )
+    return out.select(*keys, "first_records", "latest_records",
+                      _round_money(F.col("_f")).alias("first_revenue"),
+                      _round_money(F.col("_l")).alias("latest_revenue"),
+                      _round_money(F.col("_l") - F.col("_f")).alias("revenue_delta"))
+
+
 def correction_impact(first: DataFrame, latest: DataFrame) -> DataFrame:
     """Per month and product: rows and revenue in first-delivered against latest silver."""
     keys = ["sale_year", "sale_month", "product"]

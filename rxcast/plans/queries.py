@@ -167,8 +167,8 @@ def mart_first_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def correction_impact_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    first, latest = cleaning.first_and_latest(sales(spark, base_dir), as_of=AS_OF, at=RUN_AT)
-    return reports.correction_impact(first, latest)
+    tagged = cleaning.first_and_latest_tagged(sales(spark, base_dir), as_of=AS_OF, at=RUN_AT)
+    return reports.correction_impact_tagged(tagged)
 
 
 # --- series and forecasts ------------------------------------------------------
