@@ -257,22 +257,26 @@ def silver_rejects(
     j = j.withColumn("_is_kept", same)
 
     n_dup = F.col("_copies") - F.when(F.col("_is_kept"), 1).otherwise(0)
-    chunks = F.sequence(F.lit(0), F.floor((n_dup - 1) / EXPAND_CHUNK).cast("long"))
-    dup_chunks = (j.where(n_dup > 0).select(*raw_cols, n_dup.alias("_n"), F.explode(chunks).alias("_c"))
-                  .withColumn("_len", F.least(F.lit(EXPAND_CHUNK), F.col("_n") - F.col("_c") * EXPAND_CHUNK)))
-    duplicates = (dup_chunks.repartition("_c", *raw_cols)
-                  .select(*raw_cols, F.explode(F.array_repeat(F.lit("duplicate"), F.col("_len").cast("int")))
-                          .alias("reason")))
-
     as_of_c = as_of_date(as_of)
     value_reason = (
         F.when(~(F.col("revenue") > 0), F.lit("revenue_not_positive"))
         .when(F.col("units_sold").isNull() | ~(F.col("units_sold") > 0), F.lit("units_not_positive"))
         .when(parsed > as_of_c, F.lit("future_date"))
     )
-    invalid_kept = (j.where(F.col("_is_kept")).withColumn("reason", value_reason)
-                    .where(F.col("reason").isNotNull()).select(*raw_cols, "reason"))
-    return early.select(*raw_cols, "reason").unionByName(duplicates).unionByName(invalid_kept)
+    # One pass over the joined contents gives both kinds of reject: the surplus copies,
+    # and the kept content itself when it fails a value rule.
+    entries = F.filter(F.array(
+        F.when(n_dup > 0, F.struct(F.lit("duplicate").alias("reason"), n_dup.cast("long").alias("n"))),
+        F.when(F.col("_is_kept") & value_reason.isNotNull(),
+               F.struct(value_reason.alias("reason"), F.lit(1).cast("long").alias("n"))),
+    ), lambda e: e.isNotNull())
+    flat = j.select(*raw_cols, F.explode(entries).alias("_e")).select(*raw_cols, "_e.reason", "_e.n")
+    chunks = F.sequence(F.lit(0), F.floor((F.col("n") - 1) / EXPAND_CHUNK).cast("long"))
+    pieces = (flat.select(*raw_cols, "reason", "n", F.explode(chunks).alias("_c"))
+              .withColumn("_len", F.least(F.lit(EXPAND_CHUNK), F.col("n") - F.col("_c") * EXPAND_CHUNK)))
+    later = (pieces.repartition("_c", *raw_cols)
+             .select(*raw_cols, F.explode(F.array_repeat(F.col("reason"), F.col("_len").cast("int"))).alias("reason")))
+    return early.select(*raw_cols, "reason").unionByName(later)
 
 
 def dedupe_sale_records(sales: DataFrame, order_by: Sequence[str | Column] | None = None) -> DataFrame:
