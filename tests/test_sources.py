@@ -189,3 +189,24 @@ def test_feed_file_summary_against_brute_force(spark):
         assert r.bad_number_lines == sum(1 for (ff, _), why in bad.items() if ff == f and why == "bad_number")
     assert got["a.csv"].header_ok and not got["b.csv"].header_ok
     assert (got["a.csv"].record_ids, got["b.csv"].record_ids) == (2, 2)
+
+
+def test_read_sales_csv_lenient_and_strict(spark, tmp_dir):
+    # A delivered file made up for the test; its last line is deliberately malformed.
+    with open(os.path.join(tmp_dir, "d.csv"), "w", newline="") as fh:
+        fh.write("\n".join([HEADER, GOOD, GOOD.replace(",10,", ",ten,")]) + "\n")
+    rows = feed_csv.read_sales_csv(spark, tmp_dir).collect()
+    assert [(r.record_id, r.units_sold, r.source_file) for r in rows] == [("id1", 10, "d.csv"), ("id1", None, "d.csv")]
+    with pytest.raises(feed_csv.MalformedFeedError, match="line 3 in file d.csv"):
+        feed_csv.read_sales_csv(spark, tmp_dir, strict=True)
+
+
+def test_marts_over_the_silver_layer_read_few_columns(spark, tmp_dir):
+    from rxcast.operators import marts
+
+    df = cleaning.silver_clean(sales_df(spark, sale(record_id="a"), sale(record_id="b")), as_of=dt.date(2025, 1, 1))
+    write_layer(df, f"{tmp_dir}/silver", schemas.SILVER_PARTITIONS)
+    silver = read_layer(spark, f"{tmp_dir}/silver", schemas.SILVER_SCHEMA, schemas.SILVER_PARTITIONS)
+    plan = marts.team_monthly_mart(silver)._jdf.queryExecution().executedPlan().toString()
+    read = [l for l in plan.splitlines() if "FileScan parquet" in l][0].split("ReadSchema: ")[1]
+    assert "zip_code" not in read and "account_id" not in read and "rep_id" not in read
