@@ -49,3 +49,26 @@ def test_scale_settings():
     assert int(s["spark.sql.shuffle.partitions"]) == 409600
     assert s["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert scale_settings(1)["spark.sql.shuffle.partitions"] == "1"
+
+
+def _static_plan(spark, df):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_correction_impact_ranks_once(spark, sf001):
+    p = _static_plan(spark, q.correction_impact_by_month(spark, sf001))
+    assert p.count("hashpartitioning(record_id") == 1 and p.count("FileScan parquet") == 1
+
+
+def test_forecast_fits_are_spread_by_key(spark, sf001):
+    p = plan(q.product_region_forecast(spark, sf001))
+    assert "REPARTITION_BY_NUM" in p and p.count("FlatMapGroupsInPandas") == 1
+
+
+def test_mart_reconciliation_computes_silver_once(spark, sf001):
+    p = _static_plan(spark, q.mart_reconciliation(spark, sf001))
+    assert p.count("FileScan parquet") == 1 and "ReusedExchange" in p
