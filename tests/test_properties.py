@@ -48,3 +48,31 @@ def test_silver_and_marts_laws(spark, data):
     assert all(r.balanced for r in reports.mart_reconciliation(silver, product, team).collect())
     again = cleaning.silver_clean(df.repartition(5), as_of=AS_OF).drop("silver_processed_at").collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, silver.drop("silver_processed_at").collect()))
+
+
+# Field texts made up for the test: commas, quotes, spaces and non-ASCII letters.
+field_text = st.text(alphabet=st.sampled_from(list('ab ,"é\t1')), max_size=8)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.lists(field_text, min_size=13, max_size=13), min_size=1, max_size=20))
+def test_csv_fields_round_trip(spark, values):
+    from rxcast import schemas
+    from rxcast.sources import feed_csv
+
+    def quote(v):
+        return '"' + v.replace('"', '""') + '"' if v == "" or any(ch in v for ch in ',"') else v
+
+    text_cols = [i for i, c in enumerate(schemas.RAW_COLUMNS) if c not in feed_csv.NUMERIC_FIELDS]
+    lines = [",".join(schemas.RAW_COLUMNS)]
+    for row in values:
+        fields = [quote(v) if i in text_cols else "1" for i, v in enumerate(row)]
+        lines.append(",".join(fields))
+    df = spark.createDataFrame([("f.csv", i + 1, l) for i, l in enumerate(lines)],
+                               "file_name string, line_no int, line string")
+    got = sorted(feed_csv.parse_lines(df).collect(), key=lambda r: r["_line_no"])
+    assert feed_csv.bad_lines(df).count() == 0
+    assert len(got) == len(values)
+    for row, r in zip(values, got):
+        for i in text_cols:
+            assert r[schemas.RAW_COLUMNS[i]] == row[i]
