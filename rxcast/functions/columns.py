@@ -13,11 +13,11 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal used for exact money arithmetic: 14 integer digits, 4 fraction digits.
-MONEY_TYPE = "decimal(18,4)"
+# Decimal used for exact money arithmetic: 24 integer digits, 4 fraction digits.
+MONEY_TYPE = "decimal(28,4)"
 
 # A sale date must be written exactly as four, two and two ASCII digits.
-ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -75,7 +75,7 @@ def half_up_mean(c: str | Column) -> Column:
     With ``s`` the sum of cents and ``n`` the count, the rounded mean in cents is
     ``sign(s) * floor((2|s| + n) / 2n)``; decimal arithmetic keeps it exact at any size.
     """
-    cents = F.round(_col(c) * 100).cast("long")
+    cents = F.round(_col(c) * 100).try_cast("decimal(28,0)")
     s = F.sum(cents).cast("decimal(38,0)")
     n = F.count(cents).cast("decimal(38,0)")
     quotient = _floor_div(F.abs(s) * 2 + n, n * 2)

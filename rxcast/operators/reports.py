@@ -361,3 +361,52 @@ def account_concentration(silver: DataFrame, tops: tuple[int, ...] = (1, 10)) ->
     cols += [ratio_half_up(F.coalesce(F.col(f"_top{k}"), F.lit(0).cast("decimal(28,4)")), F.col("_total"), 4)
              .alias(f"top{k}_share") for k in tops]
     return j.select(*cols)
+
+
+def account_cohort_retention(silver: DataFrame) -> DataFrame:
+    """Per month of first purchase and later month: accounts that still buy, and their revenue.
+
+    Rows without an account are left out. Months in which nobody of a cohort bought are
+    listed too, up to the latest sale month of any account.
+    """
+    bought = silver.where(F.col("account_id").isNotNull())
+    month = F.trunc("sale_date", "month")
+    active = bought.groupBy("account_id", month.alias("month")).agg(F.sum(exact_money("revenue")).alias("money"))
+    first = active.groupBy("account_id").agg(F.min("month").alias("cohort_month"))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    seen = active.join(first, "account_id").groupBy("cohort_month", since).agg(
+        F.count(F.lit(1)).alias("active_accounts"), F.sum("money").alias("money"))
+    # One row per cohort: every account is active in its first month.
+    every = Window.partitionBy(F.lit(1))
+    last = F.max(F.add_months("cohort_month", F.col("latest"))).over(every)
+    cohorts = seen.groupBy("cohort_month").agg(
+        F.max("months_since").alias("latest"),
+        F.max(F.when(F.col("months_since") == 0, F.col("active_accounts"))).alias("cohort_accounts"))
+    steps = F.sequence(F.lit(0), F.months_between(last, "cohort_month").cast("int"))
+    grid = cohorts.select("cohort_month", "cohort_accounts", steps.alias("steps"))
+    grid = grid.select("cohort_month", "cohort_accounts", F.explode("steps").alias("months_since"))
+    found = grid.join(seen, ["cohort_month", "months_since"], "left")
+    accounts = F.coalesce("active_accounts", F.lit(0)).cast("long")
+    return found.select(
+        "cohort_month", "months_since", "cohort_accounts", accounts.alias("active_accounts"),
+        (accounts / F.col("cohort_accounts")).alias("retention"),
+        F.coalesce(F.round("money", 2).cast("double"), F.lit(0.0)).alias("revenue"))
+
+
+def feed_correction_share(sales: DataFrame) -> DataFrame:
+    """Per delivered file: its rows, those that a later file corrects, and their share.
+
+    A row is corrected if a later delivery of its record in another file differs in any raw
+    field. Equal copies within a file are counted once and weighted, so only versions meet.
+    """
+    fields = F.struct(*schemas.RAW_COLUMNS)
+    versions = sales.groupBy("source_file", "received_at", "record_id", fields.alias("fields")).agg(F.count(F.lit(1)).alias("n"))
+    later = versions.select(*[F.col(c).alias(f"later_{c}") for c in ("source_file", "received_at", "record_id", "fields")])
+    corrects = (
+        (F.col("record_id") == F.col("later_record_id")) & (F.col("later_received_at") > F.col("received_at"))
+        & (F.col("later_source_file") != F.col("source_file")) & ~F.col("fields").eqNullSafe(F.col("later_fields")))
+    corrected = versions.join(later, corrects, "left_semi").groupBy("source_file").agg(F.sum("n").alias("corrected_rows"))
+    totals = versions.groupBy("source_file").agg(F.sum("n").alias("row_total"))
+    rows = F.coalesce("corrected_rows", F.lit(0)).cast("long")
+    return totals.join(corrected, "source_file", "left").select(
+        "source_file", "row_total", rows.alias("corrected_rows"), (rows / F.col("row_total")).alias("correction_share"))

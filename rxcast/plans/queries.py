@@ -8,13 +8,14 @@ with ``as_of`` pinned to 2025-01-01 so that results do not depend on the clock.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rxcast import schemas
 from rxcast.operators import cleaning, forecast, marts, reports, synthetic
 from rxcast.plans import jobs
-from rxcast.session import checkpoint_root, read_table, work_dir
+from rxcast.session import read_table, work_dir
 from rxcast.sources import csv_files, feed_csv
 from rxcast.sources.layers import read_layer, write_layer
 
@@ -245,9 +246,8 @@ def export_sales_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def publish_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """The product forecast published under a key and read back from the store."""
-    base = f"file://{work_dir(spark, 'publish_forecast')}" if "://" not in checkpoint_root(spark) \
-        else work_dir(spark, "publish_forecast")
-    target = csv_files.publish(product_revenue_forecast(spark, base_dir), base, jobs.FORECAST_KEY)
+    target = csv_files.publish(
+        product_revenue_forecast(spark, base_dir), work_dir(spark, "publish_forecast"), jobs.FORECAST_KEY)
     return csv_files.read_csv(spark, target, schemas.FORECAST_SCHEMA)
 
 
@@ -277,3 +277,20 @@ def product_region_forecast_backtest(spark: SparkSession, base_dir: str) -> Data
 def feed_file_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per delivered file: line counts, malformed lines by reason, distinct ids, header check."""
     return feed_csv.feed_file_summary(feed_lines(spark, base_dir))
+
+
+def chosen_products_forecast(spark: SparkSession, base_dir: str,
+                             products: Sequence[str] = ("ZEPHRALIN", "CÉLORINE", "zephralin", "NO SUCH PRODUCT")) -> DataFrame:
+    """The revenue forecast of the named products alone; names match exactly, others give no rows."""
+    mart = forecast.select_series(product_monthly_mart(spark, base_dir), "product", products)
+    return forecast.additive_forecast(forecast.monthly_series(mart))
+
+
+def account_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many accounts of each first-purchase month still buy in each later month."""
+    return reports.account_cohort_retention(silver(spark, base_dir))
+
+
+def feed_correction_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The share of each delivered file's rows that a later file corrects."""
+    return reports.feed_correction_share(sales(spark, base_dir))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,9 +22,15 @@ def _hidden(col: str) -> str:
     return f"{HIDDEN_PREFIX}{col}"
 
 
+def folder_value(value: Column) -> Column:
+    """The text that names a value's folder: long values are cut and end in their digest."""
+    text = value.cast("string")
+    return F.when(F.octet_length(text) > 60, F.concat(F.substring(text, 1, 10), F.lit("-"), F.md5(text))).otherwise(text)
+
+
 def with_partition_copies(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Add the hidden in-file copies of the partition columns (also for streaming sinks)."""
-    return df.withColumns({_hidden(c): F.col(c) for c in partition_by})
+    return df.withColumns({_hidden(c): F.col(c) for c in partition_by} | {c: folder_value(F.col(c)) for c in partition_by})
 
 
 def write_layer(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
@@ -45,11 +51,13 @@ def write_layer(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
 
 
 def read_layer(spark: SparkSession, path: str, schema: T.StructType,
-               partition_by: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+               partition_by: Sequence[str] = (), keep: Sequence[str] = (),
+               only: dict[str, object] | None = None) -> DataFrame:
     """Read a layer written by :func:`write_layer` with the declared schema and column order.
 
     ``keep`` names extra stored columns (such as hidden lineage columns) to return after
-    the declared ones. An empty layer reads as zero rows with the full schema.
+    the declared ones. ``only`` gives one value per partition column to select rows by; other
+    folders are not opened. An empty layer reads as zero rows with the full schema.
     """
     parts = list(partition_by)
     by_name = {f.name: f for f in schema.fields}
@@ -61,5 +69,8 @@ def read_layer(spark: SparkSession, path: str, schema: T.StructType,
         + [T.StructField(c, T.StringType(), True) for c in parts]
     )
     df = spark.read.schema(file_schema).parquet(path)
+    for name, value in (only or {}).items():
+        wanted = F.lit(value).cast(by_name[name].dataType)
+        df = df.where((F.col(name) == folder_value(wanted)) & (F.col(_hidden(name)) == wanted))
     restored = df.withColumns({c: F.col(_hidden(c)) for c in parts})
     return restored.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], *keep)

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rxcast import schemas
 from rxcast.sources import feed_csv
 from rxcast.sources.layers import with_partition_copies
+from rxcast.streaming import ANY_AGE
 
 
 def bronze_batch(batch: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def start_bronze_ingest(spark: SparkSession, landing_dir: str, bronze_path: str,
                         available_now: bool = True, max_files_per_trigger: int | None = None,
                         processing_time: str = "1 minute") -> StreamingQuery:
     """Start the incremental ingest; with ``available_now`` it stops once landed files are in."""
-    reader = spark.readStream.format("text").option("lineSep", "\n")
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.load(landing_dir).select("value", "_metadata", F.current_timestamp().alias("_batch_at"))

@@ -1,10 +1,10 @@
 """Running monthly product totals over the streaming silver layer.
 
-A second stream reads the silver sink's committed files (exactly-once through the
-sink's log) and keeps a streaming aggregate per (year, month, category, product,
-subject area) in the state store. No watermark is set, so late rows always count in
-their own sale month and no month is ever closed. After every micro-batch the complete
-totals replace the totals table.
+A second stream watches the silver layer for new files. For every silver batch that they
+belong to, it sums up the whole batch as it stands and stores the sums under that batch's id,
+in place of earlier ones. A silver batch that is written again after a stop thus replaces
+its own sums, and every record counts once. Reading the totals adds up the batches. Late rows
+count in their own sale month, and no month is ever closed.
 """
 
 from __future__ import annotations
@@ -17,19 +17,19 @@ from pyspark.sql.streaming import StreamingQuery
 from rxcast import schemas
 from rxcast.functions import exact_money
 from rxcast.operators.marts import PRODUCT_KEYS
-from rxcast.session import start_stateful
-from rxcast.sources.layers import HIDDEN_PREFIX, read_layer, write_layer
+from rxcast.sources.layers import read_layer
+from rxcast.streaming import ANY_AGE
 
 TOTAL_COLUMNS = PRODUCT_KEYS + ["total_revenue", "total_units", "record_count", "avg_unit_price"]
 
 
-def running_totals(silver_stream: DataFrame) -> DataFrame:
-    """Streaming aggregate whose partial sums are exact (decimal revenue, integer cents)."""
-    return silver_stream.groupBy(*PRODUCT_KEYS).agg(
+def batch_sums(silver: DataFrame) -> DataFrame:
+    """Exact sums per silver batch and mart row: decimal revenue, and unit prices in cents."""
+    return silver.groupBy("batch_id", *PRODUCT_KEYS).agg(
         F.sum(exact_money("revenue")).alias("_rev"),
         F.sum("units_sold").cast("long").alias("total_units"),
         F.count(F.lit(1)).alias("record_count"),
-        F.sum(F.round(F.col("avg_unit_price") * 100).cast("long")).alias("_cents"),
+        F.sum(F.round(F.col("avg_unit_price") * 100).try_cast("decimal(28,0)")).alias("_cents"),
     )
 
 
@@ -48,34 +48,24 @@ def finish_totals(df: DataFrame) -> DataFrame:
 
 
 def start_product_totals(spark: SparkSession, silver_dir: str, totals_dir: str, checkpoint: str,
-                         available_now: bool = True, processing_time: str = "1 minute",
-                         state_partitions: int | None = None) -> StreamingQuery:
-    """Keep the totals table current from the silver stream; replaced after every batch."""
-    totals = running_totals(_silver_stream(spark, silver_dir))
-
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        write_layer(finish_totals(batch), totals_dir, schemas.MART_PARTITIONS)
-
-    writer = (totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(replace))
+                         available_now: bool = True, processing_time: str = "1 minute") -> StreamingQuery:
+    """Keep the sums of every silver batch current under ``totals_dir``."""
+    folders = T.StructType([T.StructField(c, T.StringType()) for c in (*schemas.SILVER_PARTITIONS, "batch_id")])
+    files = spark.readStream.option("maxFileAge", ANY_AGE).schema(folders).parquet(silver_dir)
+
+    def replace(changed: DataFrame, _: int) -> None:
+        ids = [r.batch_id for r in changed.select("batch_id").distinct().collect()]
+        silver = read_layer(changed.sparkSession, silver_dir, schemas.SILVER_SCHEMA, schemas.SILVER_PARTITIONS, keep=["batch_id"])
+        (batch_sums(silver.where(F.col("batch_id").isin(ids))).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(totals_dir))
+
+    writer = files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(replace)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return start_stateful(spark, writer, state_partitions)
-
-
-def _silver_stream(spark: SparkSession, silver_dir: str) -> DataFrame:
-    """The silver sink as a stream, partition columns restored from their in-file copies."""
-    parts = schemas.SILVER_PARTITIONS
-    by_name = {f.name: f for f in schemas.SILVER_SCHEMA.fields}
-    file_schema = T.StructType(
-        [f for f in schemas.SILVER_SCHEMA.fields if f.name not in parts]
-        + [T.StructField(f"{HIDDEN_PREFIX}{c}", by_name[c].dataType, True) for c in parts]
-        + [T.StructField(c, T.StringType(), True) for c in parts]
-        + [T.StructField("batch_id", T.LongType(), True)])
-    raw = spark.readStream.schema(file_schema).parquet(silver_dir)
-    restored = raw.withColumns({c: F.col(f"{HIDDEN_PREFIX}{c}") for c in parts})
-    return restored.select(*schemas.SILVER_COLUMNS)
+    return writer.start()
 
 
 def read_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
-    schema = T.StructType([f for f in schemas.PRODUCT_MART_SCHEMA.fields if f.name in TOTAL_COLUMNS])
-    return read_layer(spark, totals_dir, schema, schemas.MART_PARTITIONS)
+    """The totals over all silver batches, rounded as the batch mart rounds them."""
+    sums = spark.read.parquet(totals_dir).groupBy(*PRODUCT_KEYS).agg(
+        *[F.sum(c).alias(c) for c in ("_rev", "total_units", "record_count", "_cents")])
+    return finish_totals(sums)

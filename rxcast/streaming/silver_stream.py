@@ -27,6 +27,7 @@ from rxcast import schemas
 from rxcast.operators import cleaning
 from rxcast.session import start_stateful
 from rxcast.sources.layers import with_partition_copies
+from rxcast.streaming import ANY_AGE
 
 _TIE_BREAK = [c for c in schemas.SALES_COLUMNS if c not in ("record_id", "received_at", "source_file")]
 
@@ -66,7 +67,7 @@ def start_silver_first_wins(spark: SparkSession, source_dir: str, silver_path: s
                             state_partitions: int | None = None) -> StreamingQuery:
     """Stream landed sales Parquet files into a silver layer partitioned by category and year."""
     use_rocksdb_state(spark)
-    stream = spark.readStream.schema(schemas.SALES_SCHEMA).parquet(source_dir)
+    stream = spark.readStream.option("maxFileAge", ANY_AGE).schema(schemas.SALES_SCHEMA).parquet(source_dir)
     decided = decide_first(cleaning.prepare(stream))
 
     def append(batch: DataFrame, batch_id: int) -> None:

@@ -35,6 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rxcast import schemas
 from rxcast.operators import cleaning
 from rxcast.sources.layers import read_layer, write_layer
+from rxcast.streaming import ANY_AGE
 
 STATE_SCHEMA = T.StructType(schemas.SILVER_SCHEMA.fields + [T.StructField("_valid", T.BooleanType(), True)])
 COMMIT_SCHEMA = T.StructType([
@@ -131,7 +132,7 @@ def start_silver_upsert(spark: SparkSession, source_dir: str, table_dir: str, ch
                         as_of: str | _dt.date | None = None, available_now: bool = True,
                         processing_time: str = "1 minute") -> StreamingQuery:
     """Stream landed sales Parquet files and merge every micro-batch into ``table_dir``."""
-    stream = spark.readStream.schema(schemas.SALES_SCHEMA).parquet(source_dir)
+    stream = spark.readStream.option("maxFileAge", ANY_AGE).schema(schemas.SALES_SCHEMA).parquet(source_dir)
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, batch_id: merge_batch(df.sparkSession, df, batch_id, table_dir, as_of)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)

@@ -9,9 +9,9 @@ T0 = dt.datetime(2023, 3, 1, 8, 0, tzinfo=dt.timezone.utc)
 def sale(**over):
     """One landed sale row, made up for the tests; keyword arguments override fields."""
     row = {
-        "record_id": "REC001", "sale_date": "2023-01-01", "product": "EYLEA", "category": "ANTIVEGF",
-        "subject_area": "SYMPHONY", "sales_team": "MS_ZIP", "zip_code": "ZIP001", "account_id": "ACC001",
-        "units_sold": 10, "sales_amount": 1000.0, "revenue": 5000.0, "region": "NY", "rep_id": "REP001",
+        "record_id": "5d1e3c70-0001", "sale_date": "2023-01-01", "product": "ZEPHRALIN", "category": "RETINAL",
+        "subject_area": "DIRECT", "sales_team": "WEST TEAM", "zip_code": "02139", "account_id": "ACC00000042",
+        "units_sold": 10, "sales_amount": 500.0, "revenue": 5000.0, "region": "NY", "rep_id": "REP000007",
         "source_file": "feed_a.csv", "received_at": T0,
     }
     row.update(over)

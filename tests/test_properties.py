@@ -19,7 +19,7 @@ rows = st.lists(
             units_sold=units, revenue=rev, received_at=T0 + dt.timedelta(days=late), source_file=src),
         rid=st.sampled_from(["a", "A", "a ", "b", "c", None]),
         day=st.sampled_from(["2023-01-05", "2023-02-30", "2024-07-01", "2031-01-01", None, " 2023-01-05"]),
-        prod=st.sampled_from(["eylea ", "EYLEA", "\tREBIF", None, ""]),
+        prod=st.sampled_from(["zephralin ", "ZEPHRALIN", "\tREBIF", None, ""]),
         cat=st.sampled_from(["X", "y", "", None, "007"]),
         team=st.sampled_from(["T1", None, " t2 "]),
         units=st.sampled_from([1, 3, 0, -2, None]),

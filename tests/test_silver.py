@@ -15,26 +15,26 @@ def clean(spark, *rows, **kw):
 
 
 def test_null_record_id_dropped(spark):
-    out = clean(spark, sale(), sale(record_id=None, product="AVONEX", revenue=2000.0))
+    out = clean(spark, sale(), sale(record_id=None, product="MIRADEX", revenue=2000.0))
     assert out.count() == 1
 
 
 def test_duplicates_removed(spark):
-    b = sale(record_id="REC002", sale_date="2023-02-01", subject_area="VALUECENTRIC", sales_team="MS_ACCOUNT")
+    b = sale(record_id="5d1e3c70-0002", sale_date="2023-02-01", subject_area="WHOLESALE", sales_team="KEY ACCOUNTS")
     assert clean(spark, sale(), sale(), b).count() == 2
 
 
 def test_non_positive_revenue_removed(spark):
-    rows = [sale(), sale(record_id="REC002", sale_date="2023-02-01", revenue=-100.0),
-            sale(record_id="REC003", sale_date="2023-03-01", revenue=0.0)]
+    rows = [sale(), sale(record_id="5d1e3c70-0002", sale_date="2023-02-01", revenue=-100.0),
+            sale(record_id="5d1e3c70-0003", sale_date="2023-03-01", revenue=0.0)]
     assert clean(spark, *rows).count() == 1
 
 
 def test_text_standardised(spark):
-    r = clean(spark, sale(product="  eylea  ", category="antivegf", subject_area="symphony",
-                          sales_team="ms_zip", region="ny")).first()
+    r = clean(spark, sale(product="  zephralin  ", category="retinal", subject_area="direct",
+                          sales_team="west team", region="ny")).first()
     assert (r.product, r.category, r.subject_area, r.sales_team, r.region) == (
-        "EYLEA", "ANTIVEGF", "SYMPHONY", "MS_ZIP", "NY")
+        "ZEPHRALIN", "RETINAL", "DIRECT", "WEST TEAM", "NY")
 
 
 def test_unit_price(spark):

@@ -14,7 +14,7 @@ from rxcast.sources.layers import read_layer, write_layer
 from tests.helpers import T0, sale, sales_df
 
 HEADER = ",".join(schemas.RAW_COLUMNS)
-GOOD = "id1,2023-01-05,EYLEA,ANTIVEGF,SYMPHONY,MS_ZIP,01234,ACC1,10,1000.50,5000.25,NY,REP1"
+GOOD = "id1,2023-01-05,ZEPHRALIN,RETINAL,DIRECT,WEST TEAM,01234,ACC1,10,1000.50,5000.25,NY,REP1"
 
 
 def lines_df(spark, lines, name="f.csv"):
@@ -25,7 +25,7 @@ def lines_df(spark, lines, name="f.csv"):
 def test_parse_quotes_nulls_and_numbers(spark):
     # Delivered lines made up for the test, some deliberately malformed.
     lines = [HEADER, GOOD,
-             'id2,2023-01-05,"A, B","",SYMPHONY,,01234,ACC1,oops,1e3,"1,234.50",NY,REP1',
+             'id2,2023-01-05,"A, B","",DIRECT,,01234,ACC1,oops,1e3,"1,234.50",NY,REP1',
              'id3,2023-01-05,"say ""hi""",X',
              GOOD + ",extra,fields",
              GOOD + "\r",
@@ -80,7 +80,7 @@ def test_layer_round_trip_keeps_text_and_order(spark, tmp_dir):
     back = read_layer(spark, path, schemas.SILVER_SCHEMA, schemas.SILVER_PARTITIONS)
     assert back.columns == schemas.SILVER_COLUMNS
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
-    assert {r.category for r in back.collect()} == {"007", "", "ANTIVEGF"}
+    assert {r.category for r in back.collect()} == {"007", "", "RETINAL"}
     write_layer(df.where("record_id = 'c'"), path, schemas.SILVER_PARTITIONS)
     assert read_layer(spark, path, schemas.SILVER_SCHEMA, schemas.SILVER_PARTITIONS).count() == 1
 
