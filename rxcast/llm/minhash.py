@@ -9,6 +9,9 @@ Equal sets are one node. In a table's bucket, documents are compared with two of
 that shares most buckets overall, and one picked by the bucket's own order. Work thus grows
 with a bucket's size, not with its square, and the many tables each compare a document with
 other partners. Comparisons within what is linked already are skipped.
+
+What then still stands apart from a larger group in one of its buckets is compared with all
+of that group, in blocks of documents, so no link of a candidate is lost.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ from rxcast.llm.line_dedup import TextHashes, _mix
 WORDS = 5
 #: Groups per collection and hashes per group: a pair at similarity 0.75 is missed by 1 in 2,000.
 GROUPS, ROWS = 10, 2
+#: Shingles that a block of documents holds on average, and what a document counts besides its own.
+BLOCK, SHARE = 16_384, 128
 _SEEDS = _mix(np.arange(1, 2 * GROUPS * ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
@@ -104,6 +109,71 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
 
 
+def regrouped(placed: DataFrame, links: DataFrame) -> DataFrame:
+    """``placed`` (id, n, component) after its nodes were linked further by ``links`` (a, b)."""
+    of = placed.select("id", "component")
+    edges = links.join(of.toDF("a", "ca"), "a").join(of.toDF("b", "cb"), "b").select(F.col("ca").alias("a"), F.col("cb").alias("b"))
+    moved = components(edges).toDF("component", "to")
+    return store(placed.join(moved, "component", "left").select("id", "n", F.coalesce("to", "component").alias("component")), "placed")
+
+
+def contacts(shared: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
+    """(id, n, component): nodes and the larger components that they share a bucket with.
+
+    A component that holds no set of a size to match is left out. Of two components of equal
+    size, the one with the larger id counts as larger.
+    """
+    rank = placed.groupBy("component").agg(F.count("*").alias("members"), F.min("n").alias("low"), F.max("n").alias("high"))
+    here = shared.select("key", "id").join(placed, "id")
+    mixed = here.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
+    here = store(here.join(mixed, "key").join(rank, "component"), "mixed")
+    there = here.groupBy("key", "component").agg(*[F.first(c).alias(c) for c in ("members", "low", "high")])
+    x, y = here.alias("x"), there.alias("y")
+    fits = (100 * F.col("x.n") >= percent * F.col("y.low")) & (100 * F.col("y.high") >= percent * F.col("x.n"))
+    larger = F.struct("y.members", "y.component") > F.struct("x.members", "x.component")
+    return x.join(y, (F.col("x.key") == F.col("y.key")) & larger & fits).select("x.id", "x.n", "y.component").distinct()
+
+
+def similar_pairs(ids_x, items_x, sizes_x, ids_y, items_y, sizes_y, percent: int) -> list[tuple[int, int]]:
+    """The similar pairs between two blocks of sets, each given by its ids, items and sizes."""
+    order = np.argsort(items_x, kind="stable")
+    owner, items = np.repeat(np.arange(len(ids_x)), sizes_x)[order], items_x[order]
+    first = np.searchsorted(items, items_y, "left")
+    times = np.searchsorted(items, items_y, "right") - first
+    place = np.arange(times.sum()) + np.repeat(first - np.cumsum(times) + times, times)
+    cell = np.repeat(np.repeat(np.arange(len(ids_y)), sizes_y), times) * len(ids_x) + owner[place]
+    common = np.bincount(cell, minlength=len(ids_x) * len(ids_y)).reshape(len(ids_y), len(ids_x))
+    y, x = np.nonzero(100 * common >= percent * (np.add.outer(sizes_y, sizes_x) - common))
+    return list(zip(ids_x[x].tolist(), ids_y[y].tolist()))
+
+
+def blocks(members: DataFrame, sets: DataFrame, name: str) -> DataFrame:
+    """(component, <name>, <name>s, ids, items, sizes): ``members`` (id, n, component) in blocks.
+
+    Every component has as many blocks as its sets fill, numbered from 0 (column ``name``;
+    ``<name>s`` is their number).
+    """
+    count = members.groupBy("component").agg(F.ceil(F.sum(F.col("n") + SHARE) / BLOCK).alias(f"{name}s"))
+    dealt = members.join(count, "component").withColumn(name, F.pmod(F.xxhash64("id"), f"{name}s")).join(sets, "id")
+    found = dealt.groupBy("component", name, f"{name}s").agg(F.collect_list(F.struct("id", "n", "items")).alias("m"))
+    return found.select("component", name, f"{name}s", F.struct(F.col("m.id").alias("ids"), F.flatten("m.items").alias("items"), F.col("m.n").alias("sizes")).alias(f"{name}_sets"))
+
+
+def links_across(near: DataFrame, placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b): the links of the nodes in ``near`` (id, n, component) with all nodes of that component."""
+    @F.pandas_udf("array<struct<a: long, b: long>>")
+    def compared(xs: pd.DataFrame, ys: pd.DataFrame) -> pd.Series:
+        rows = zip(xs.ids, xs["items"], xs.sizes, ys.ids, ys["items"], ys.sizes)
+        return pd.Series([[{"a": a, "b": b} for a, b in similar_pairs(*row, percent)] for row in rows], dtype=object)
+
+    left = blocks(near, sets, "x")
+    right = blocks(placed.join(near.select("component").distinct(), "component", "left_semi"), sets, "y")
+    # Every block of nodes goes to each block of the component, so a large one is spread over tasks.
+    numbers = right.select("component", "ys").distinct()
+    left = left.join(numbers, "component").withColumn("y", F.explode(F.sequence(F.lit(0).cast("long"), F.col("ys") - 1))).drop("ys")
+    return left.join(right, ["component", "y"]).select(F.explode(compared("x_sets", "y_sets")).alias("p")).select("p.*")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) of every row of ``docs`` (doc_id, text).
 
@@ -116,7 +186,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     known = sketched.where("doc_id is not null and n_shingles > 0")
     copies = store(known.groupBy("content").agg(F.min("doc_id").alias("id")), "copies")
     nodes = known.select(F.col("doc_id").alias("id"), "first", "second").join(copies.select("id"), "id", "left_semi").dropDuplicates(["id"])
-    pairs = store(partners(buckets(nodes)), "partners")
+    shared = buckets(nodes)
+    pairs = store(partners(shared), "partners")
 
     members = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
 
@@ -127,15 +198,17 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(members.hint("shuffle_hash"), "id")
     sets = store(texts.dropDuplicates(["id"]).select("id", items(F.col("text").cast("binary")).alias("items")), "sets")
 
-    # Each node's likeliest partner first; the others only where that left them apart.
+    # Each node's likeliest partner first, then the others and whole groups where that left them apart.
+    placed = sets.select("id", F.size("items").alias("n"), F.col("id").alias("component"))
     best = pairs.groupBy("a").agg(F.max(F.struct("tables", "b")).alias("p")).select("a", "p.b")
-    links = store(confirmed(best, sets, percent), "links")
-    linked = components(links).toDF("id", "c")
-    apart = pairs.select("a", "b").join(linked.toDF("a", "ca"), "a", "left").join(linked.toDF("b", "cb"), "b", "left")
-    apart = apart.where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b").join(best, ["a", "b"], "left_anti")
-    linked = components(links.union(store(confirmed(apart, sets, percent), "links"))).toDF("id", "component")
-
-    groups = copies.join(linked, "id", "left").select("content", F.coalesce("component", "id").alias("component"))
+    placed = regrouped(placed, confirmed(best, sets, percent))
+    of = placed.select("id", "component")
+    apart = pairs.select("a", "b").join(of.toDF("a", "ca"), "a").join(of.toDF("b", "cb"), "b").where("ca != cb")
+    placed = regrouped(placed, confirmed(apart.select("a", "b").join(best, ["a", "b"], "left_anti"), sets, percent))
+    near = store(contacts(shared, placed, percent), "contacts")
+    placed = regrouped(placed, links_across(near, placed, sets, percent))
+
+    groups = copies.join(placed, "id", "left").select("content", F.coalesce("component", "id").alias("component"))
     found = sketched.join(groups, "content", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     found = found.select("doc_id", "n_shingles", F.coalesce(component, "doc_id").alias("component_id"))

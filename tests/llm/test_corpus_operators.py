@@ -212,6 +212,35 @@ def test_near_duplicates_equal_brute_force(spark):
     assert [r.component_id for r in rows] == least and [r.n_shingles for r in rows] == [len(s) for s in sets]
 
 
+def test_far_copies_join_a_large_group(spark):
+    """Copies at the edge of a large group, which resemble few of its members, are found."""
+    rng = random.Random(4)
+    base, texts = [str(rng.randrange(10**6)) for _ in range(120)], []
+    for n in range(300):
+        copy = list(base)
+        for i in rng.sample(range(120), rng.choice((1, 2, 3)) if n % 6 else 5):
+            copy[i] = str(rng.randrange(10**6))
+        texts.append(" ".join(copy))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    links = [(a, b) for a, b in itertools.combinations(range(len(texts)), 2) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    least, before = list(range(len(texts))), None
+    while least != before:
+        before = list(least)
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+    rows = minhash.near_duplicates(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.component_id for r in rows] == least
+
+
+def test_blocks_find_every_similar_pair():
+    rng = np.random.default_rng(2)
+    pool = [np.unique(rng.integers(0, 40, rng.integers(1, 40))) for _ in range(60)]
+    block = lambda ids: (np.array(ids), np.concatenate([pool[i] for i in ids]), np.array([len(pool[i]) for i in ids]))
+    near = lambda a, b: 100 * len(np.intersect1d(pool[a], pool[b])) >= 50 * len(np.union1d(pool[a], pool[b]))
+    found = minhash.similar_pairs(*block(range(25)), *block(range(25, 60)), 50)
+    assert sorted(found) == [(a, b) for a in range(25) for b in range(25, 60) if near(a, b)] and found
+
+
 def test_archives_round_trip(spark, tmp_dir):
     big = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 60
     rows = [(1, "http://a/ b", big), (2, None, big), (3, "u", "small"), (4, "u", "small"), (5, "u", None), (6, "u", big), (None, "u", big)]
