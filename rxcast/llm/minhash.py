@@ -10,8 +10,8 @@ that shares most buckets overall, and one picked by the bucket's own order. Work
 with a bucket's size, not with its square, and the many tables each compare a document with
 other partners. Comparisons within what is linked already are skipped.
 
-What then still stands apart from a larger group in one of its buckets is compared with all
-of that group, in blocks of documents, so no link of a candidate is lost.
+Where one bucket then still holds several groups, their documents are gathered around the
+largest and compared exhaustively, in blocks, so no link of a candidate is lost.
 """
 
 from __future__ import annotations
@@ -30,8 +30,9 @@ from rxcast.llm.line_dedup import TextHashes, _mix
 WORDS = 5
 #: Groups per collection and hashes per group: a pair at similarity 0.75 is missed by 1 in 2,000.
 GROUPS, ROWS = 10, 2
-#: Shingles that a block of documents holds on average, and what a document counts besides its own.
-BLOCK, SHARE = 16_384, 128
+#: Shingles that a block of documents holds on average, on either side of a comparison, and
+#: what a document counts besides its own.
+BLOCK, SHARE = {"x": 16_384, "y": 65_536}, 128
 _SEEDS = _mix(np.arange(1, 2 * GROUPS * ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
@@ -117,21 +118,31 @@ def regrouped(placed: DataFrame, links: DataFrame) -> DataFrame:
     return store(placed.join(moved, "component", "left").select("id", "n", F.coalesce("to", "component").alias("component")), "placed")
 
 
-def contacts(shared: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
-    """(id, n, component): nodes and the larger components that they share a bucket with.
+def gathered(shared: DataFrame, placed: DataFrame) -> DataFrame:
+    """(key, id, n, component, rank, around): the nodes of buckets that hold several components.
 
-    A component that holds no set of a size to match is left out. Of two components of equal
-    size, the one with the larger id counts as larger.
+    ``rank`` orders components by their number of nodes, then by id; ``around`` is the highest
+    component in any bucket of the node's component. Many small components beside a large one
+    are thus one crowd, not one each.
     """
-    rank = placed.groupBy("component").agg(F.count("*").alias("members"), F.min("n").alias("low"), F.max("n").alias("high"))
-    here = shared.select("key", "id").join(placed, "id")
-    mixed = here.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
-    here = store(here.join(mixed, "key").join(rank, "component"), "mixed")
-    there = here.groupBy("key", "component").agg(*[F.first(c).alias(c) for c in ("members", "low", "high")])
-    x, y = here.alias("x"), there.alias("y")
-    fits = (100 * F.col("x.n") >= percent * F.col("y.low")) & (100 * F.col("y.high") >= percent * F.col("x.n"))
-    larger = F.struct("y.members", "y.component") > F.struct("x.members", "x.component")
-    return x.join(y, (F.col("x.key") == F.col("y.key")) & larger & fits).select("x.id", "x.n", "y.component").distinct()
+    rank = store(placed.groupBy("component").agg(F.count("*").alias("members")), "ranks")
+    ranked = placed.join(rank, "component").withColumn("rank", F.struct("members", "component")).drop("members")
+    here = shared.select("key", "id").join(ranked, "id")
+    tops = here.groupBy("key").agg(F.max("rank").alias("top"), F.min("rank").alias("least")).where("top != least").select("key", "top")
+    here = store(here.join(tops, "key"), "mixed")
+    around = store(here.groupBy("component").agg(F.max("top").alias("top")).select("component", F.col("top.component").alias("around")), "around")
+    return here.drop("top").join(around, "component")
+
+
+def contacts(mixed: DataFrame, percent: int) -> DataFrame:
+    """(id, n, component, around): nodes and the crowds in which a bucket shows them a higher component.
+
+    Crowds without a set of a fitting size in the bucket are left out.
+    """
+    there = mixed.groupBy("key", "around").agg(F.max("rank").alias("top"), F.min("n").alias("low"), F.max("n").alias("high"))
+    met = mixed.drop("around").join(there, "key").where("rank < top")
+    fits = (100 * F.col("n") >= percent * F.col("low")) & (100 * F.col("high") >= percent * F.col("n"))
+    return met.where(fits).select("id", "n", "component", "around").distinct()
 
 
 def similar_pairs(ids_x, items_x, sizes_x, ids_y, items_y, sizes_y, percent: int) -> list[tuple[int, int]]:
@@ -147,31 +158,32 @@ def similar_pairs(ids_x, items_x, sizes_x, ids_y, items_y, sizes_y, percent: int
     return list(zip(ids_x[x].tolist(), ids_y[y].tolist()))
 
 
-def blocks(members: DataFrame, sets: DataFrame, name: str) -> DataFrame:
-    """(component, <name>, <name>s, ids, items, sizes): ``members`` (id, n, component) in blocks.
+def blocks(members: DataFrame, sets: DataFrame, side: str) -> DataFrame:
+    """(around, <side>, <side>_sets): ``members`` (id, n, component, around) in blocks.
 
-    Every component has as many blocks as its sets fill, numbered from 0 (column ``name``;
-    ``<name>s`` is their number).
+    Every crowd has as many blocks as its sets fill, numbered from 0 in column ``side``.
     """
-    count = members.groupBy("component").agg(F.ceil(F.sum(F.col("n") + SHARE) / BLOCK).alias(f"{name}s"))
-    dealt = members.join(count, "component").withColumn(name, F.pmod(F.xxhash64("id"), f"{name}s")).join(sets, "id")
-    found = dealt.groupBy("component", name, f"{name}s").agg(F.collect_list(F.struct("id", "n", "items")).alias("m"))
-    return found.select("component", name, f"{name}s", F.struct(F.col("m.id").alias("ids"), F.flatten("m.items").alias("items"), F.col("m.n").alias("sizes")).alias(f"{name}_sets"))
+    count = store(members.groupBy("around").agg(F.ceil(F.sum(F.col("n") + SHARE) / BLOCK[side]).alias("blocks")), "blocks")
+    dealt = members.join(count, "around").withColumn(side, F.pmod(F.xxhash64("id"), "blocks")).join(sets, "id")
+    found = dealt.groupBy("around", side).agg(F.collect_list(F.struct("component", "n", "items")).alias("m"))
+    content = F.struct(F.col("m.component").alias("ids"), F.flatten("m.items").alias("items"), F.col("m.n").alias("sizes"))
+    return found.select("around", side, content.alias(f"{side}_sets"))
 
 
-def links_across(near: DataFrame, placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(a, b): the links of the nodes in ``near`` (id, n, component) with all nodes of that component."""
+def links_across(shared: DataFrame, placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b): the components that are linked by two nodes of one bucket, found exhaustively."""
     @F.pandas_udf("array<struct<a: long, b: long>>")
     def compared(xs: pd.DataFrame, ys: pd.DataFrame) -> pd.Series:
         rows = zip(xs.ids, xs["items"], xs.sizes, ys.ids, ys["items"], ys.sizes)
-        return pd.Series([[{"a": a, "b": b} for a, b in similar_pairs(*row, percent)] for row in rows], dtype=object)
+        return pd.Series([[{"a": a, "b": b} for a, b in set(similar_pairs(*row, percent)) if a != b] for row in rows], dtype=object)
 
-    left = blocks(near, sets, "x")
-    right = blocks(placed.join(near.select("component").distinct(), "component", "left_semi"), sets, "y")
-    # Every block of nodes goes to each block of the component, so a large one is spread over tasks.
-    numbers = right.select("component", "ys").distinct()
-    left = left.join(numbers, "component").withColumn("y", F.explode(F.sequence(F.lit(0).cast("long"), F.col("ys") - 1))).drop("ys")
-    return left.join(right, ["component", "y"]).select(F.explode(compared("x_sets", "y_sets")).alias("p")).select("p.*")
+    mixed = gathered(shared, placed)
+    near = store(contacts(mixed, percent), "contacts")
+    crowd = mixed.select("id", "n", "component", "around").distinct().join(near.select("around").distinct(), "around", "left_semi")
+    left, right = blocks(near, sets, "x"), store(blocks(crowd, sets, "y"), "crowds")
+    # Every block of nodes goes to each block of the crowd, so a large crowd is spread over tasks.
+    left = left.join(right.select("around", "y"), "around")
+    return left.join(right, ["around", "y"]).select(F.explode(compared("x_sets", "y_sets")).alias("p")).select("p.*").distinct()
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -205,8 +217,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     of = placed.select("id", "component")
     apart = pairs.select("a", "b").join(of.toDF("a", "ca"), "a").join(of.toDF("b", "cb"), "b").where("ca != cb")
     placed = regrouped(placed, confirmed(apart.select("a", "b").join(best, ["a", "b"], "left_anti"), sets, percent))
-    near = store(contacts(shared, placed, percent), "contacts")
-    placed = regrouped(placed, links_across(near, placed, sets, percent))
+    placed = regrouped(placed, links_across(shared, placed, sets, percent))
 
     groups = copies.join(placed, "id", "left").select("content", F.coalesce("component", "id").alias("component"))
     found = sketched.join(groups, "content", "left")
