@@ -5,10 +5,10 @@ kept per document; every pair of one group from each collection is the key of a
 2 x GROUPS groups of hashes serve GROUPS x GROUPS tables. Documents that share a table are
 candidates, and every link is confirmed on the full sets.
 
-Equal sets are one node. In a table's bucket, documents are compared with two of them: the one
-that shares most buckets overall, and one picked by the bucket's own order. Work thus grows
-with a bucket's size, not with its square, and the many tables each compare a document with
-other partners. Comparisons within what is linked already are skipped.
+Equal sets are one node. In a table's bucket, documents are first compared with one of them, the
+one that shares most buckets overall. Work thus grows with a bucket's size, not with its square,
+and a large group meets the same few partners in all tables. Comparisons within what is linked
+already are skipped.
 
 Where one bucket then still holds several groups, their documents are gathered around the
 largest and compared exhaustively, in blocks, so no link of a candidate is lost.
@@ -94,12 +94,10 @@ def buckets(nodes: DataFrame) -> DataFrame:
 
 
 def partners(shared: DataFrame) -> DataFrame:
-    """(a, b, tables): every node with the two that its buckets are compared with."""
+    """(a, b, tables): every node with the one that each of its buckets is compared with."""
     central = shared.groupBy("id").agg(F.sum("size").alias("weight"))
-    chosen = shared.join(central, "id").groupBy("key").agg(
-        F.max(F.struct("weight", "id")).alias("most"), F.min(F.col("id").bitwiseXOR(F.col("key"))).alias("least"))
-    chosen = chosen.select("key", F.col("most.id").alias("c"), F.col("least").bitwiseXOR(F.col("key")).alias("d"))
-    met = shared.join(chosen, "key").select("id", F.explode(F.array_distinct(F.array("c", "d"))).alias("other")).where("id != other")
+    chosen = shared.join(central, "id").groupBy("key").agg(F.max(F.struct("weight", "id")).alias("most"))
+    met = shared.join(chosen.select("key", F.col("most.id").alias("other")), "key").where("id != other")
     return met.groupBy(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).agg(F.count("*").alias("tables"))
 
 
