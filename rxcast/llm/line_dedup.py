@@ -22,7 +22,7 @@ from rxcast.llm.common import share_code, store
 from rxcast.llm.graph import components
 
 EDITS = 2
-#: Shorter lines, such as headings and list items, repeat by chance and are left alone.
+#: Shorter lines, such as headings and list items, resemble others by chance: only exact repeats count.
 MIN_BYTES = 24
 #: Keys per line with two edits: three of its own segments, and nine places to probe.
 KEYS = 12
@@ -81,11 +81,13 @@ def segment_keys(hashes: TextHashes, start: np.ndarray, length: np.ndarray, edit
 
 
 def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Start, length, row and number in its text of every line of MIN_BYTES or more."""
+    """Start, length, row and number in its text of every line that is not blank."""
     breaks = np.flatnonzero(data == 10)
     start = np.sort(np.concatenate([offsets[:-1], breaks + 1]))
     length = np.sort(np.concatenate([breaks, offsets[1:]])) - start
-    start, length = start[length >= MIN_BYTES], length[length >= MIN_BYTES]
+    inked = np.append(0, np.cumsum(data > 32))
+    filled = inked[start + length] > inked[start]
+    start, length = start[filled], length[filled]
     row = np.searchsorted(offsets, start, "right") - 1
     return start, length, row, np.searchsorted(breaks, start) - np.searchsorted(breaks, offsets[row])
 
@@ -97,6 +99,7 @@ def _describe(ids: list, texts: list[bytes]) -> pa.RecordBatch:
     start, length, row, number = _lines(data, offsets)
     line = np.array([xxhash.xxh64_intdigest(joined[a : a + n], 42) for a, n in zip(start.tolist(), length.tolist(), strict=True)], np.uint64)
     first = np.sort(np.unique(line, return_index=True)[1])
+    first = first[length[first] >= MIN_BYTES]
     keys = np.zeros((len(line), KEYS), np.int64)
     sketch = np.zeros(len(line), np.int64)
     if len(line):
@@ -113,10 +116,10 @@ def _describe(ids: list, texts: list[bytes]) -> pa.RecordBatch:
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """(doc_id, number, line, sketch, k0, k1, ...) of every line of MIN_BYTES or more.
+    """(doc_id, number, line, sketch, k0, k1, ...) of every line that is not blank.
 
-    ``line`` is Spark's hash of its text. Of equal lines that are read together, only the
-    first has keys.
+    ``line`` is Spark's hash of its text. Only lines of MIN_BYTES or more have keys, and of
+    equal ones that are read together only the first.
     """
     share_code(docs.sparkSession)
 
@@ -185,10 +188,10 @@ def links(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_lines, removed) of every document with a line of MIN_BYTES or more.
+    """(doc_id, n_lines, removed) of every document with a line that is not blank.
 
-    Equal lines, and lines linked by EDITS edits or fewer, form a class. The first line of a
-    class stays, by document id and place; ``removed`` has the numbers of the others, from 0.
+    Equal lines, and lines linked by EDITS edits or fewer, form a class. Blank lines do
+    not count. The first line of a class stays, by document id and place; ``removed`` has the numbers of the others, from 0.
     Null texts have no lines; rows that repeat a document id count as one document.
     """
     lines = store(lines_of(docs.where("doc_id is not null")), "lines")
@@ -206,10 +209,10 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines that repeat or nearly repeat an earlier one.
 
     All other columns, rows and lines stay as they are. A document that loses all its lines
-    is left out; null and empty texts stay.
+    but blank ones is left out; null and empty texts stay.
     """
     removed = repeated_lines(docs).where(F.size("removed") > 0).select(F.col("doc_id").alias("_doc"), "removed")
     joined = docs.join(removed, F.col("doc_id") == F.col("_doc"), "left")
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("removed", i))
-    text = F.when(F.col("removed").isNull(), F.col("text")).when(F.size(kept) > 0, F.array_join(kept, "\n"))
+    text = F.when(F.col("removed").isNull(), F.col("text")).when(F.exists(kept, lambda line: line.rlike(r"[^\x00-\x20]")), F.array_join(kept, "\n"))
     return joined.withColumn("text", text).where("removed is null or text is not null").select(*docs.columns)

@@ -177,6 +177,13 @@ def test_line_links_are_complete(spark):
     assert got == {(min(p), max(p)) for p in itertools.combinations(known, 2) if _distance(known[p[0]], known[p[1]]) <= 2}
 
 
+def test_short_lines_repeat_exactly(spark):
+    docs = documents(spark, ["All rights reserved.\n\nfirst", "second\n\nAll rights reserved.", "All rights reserved!\n", "\nfirst\n"])
+    found = {r.doc_id: (r.n_lines, r.removed) for r in line_dedup.repeated_lines(docs).collect()}
+    assert found == {0: (2, []), 1: (2, [2]), 2: (1, []), 3: (1, [1])}
+    assert [r.doc_id for r in line_dedup.remove_repeated_lines(docs).orderBy("doc_id").collect()] == [0, 1, 2]
+
+
 def test_first_line_of_a_class_stays(spark):
     same = "this very line is repeated in many documents"
     docs = documents(spark, [f"{same}\nfirst own line", f"own\n{same}.", same, None])
