@@ -4,12 +4,17 @@ Two lines within ``EDITS`` edits share at least one of ``EDITS`` + 1 segments ex
 almost the same place. Every distinct line is indexed under its segments and probes, for
 every length that it could match, the few places where such a segment can lie. Lines that
 meet are compared with a bit-parallel edit distance. Lengths and edits count UTF-8 bytes.
+
+Longer lines may also differ in whole words, in more of them the longer they are. The same
+segments and distance then count words instead of bytes. Exact repeats of any length count.
 """
 
 from __future__ import annotations
 
+import math
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,6 +29,10 @@ from rxcast.llm.graph import components
 EDITS = 2
 #: Shorter lines, such as headings and list items, resemble others by chance: only exact repeats count.
 MIN_BYTES = 24
+#: From so many words on a line may differ in one word, from 4 times as many in two, from 9 times in three.
+MIN_WORDS = 10
+#: A character of three bytes or more is a word: most scripts that use them put no spaces.
+WORD = re.compile(rb"[\xe0-\xff][\x80-\xbf]*|[^\x00-\x20\xe0-\xff]+")
 #: Keys per line with two edits: three of its own segments, and nine places to probe.
 KEYS = 12
 #: Up to so many line ids (8 bytes each) are sent to every executor; more are joined.
@@ -57,26 +66,27 @@ def _segment(length: np.ndarray, i: int, parts: int) -> tuple[np.ndarray, np.nda
     return i * size + np.maximum(0, i - (parts - longer)), size + (i >= parts - longer)
 
 
+def segment_key(hashes: TextHashes, start: np.ndarray, indexed: np.ndarray, i: int, parts: int, shift: int = 0) -> np.ndarray:
+    """The key of segment ``i`` of lines of ``indexed`` length, read ``shift`` places further on."""
+    at, size = _segment(indexed, i, parts)
+    at = start + at + shift
+    return _mix(hashes.of(at, at + size) ^ _mix((indexed * parts + i).astype(np.uint64)))
+
+
+def places(edits: int, shorter: int) -> list[tuple[int, int]]:
+    """(segment, shift) wherever a line that is ``shorter`` by so much can share a segment."""
+    return [(i, shift) for i in range(edits + 1) for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1)]
+
+
 def segment_keys(hashes: TextHashes, start: np.ndarray, length: np.ndarray, edits: int = EDITS) -> np.ndarray:
     """One row of keys per line: first its own segments, then those that it probes.
 
     A probe looks for lines of its own length or up to ``edits`` bytes shorter. Edits before a
     segment shift it, edits after it are limited too, and both bounds leave only few places.
     """
-    parts, keys = edits + 1, []
-
-    def key(at: np.ndarray, size: np.ndarray, indexed: np.ndarray, i: int) -> np.ndarray:
-        return _mix(hashes.of(start + at, start + at + size) ^ _mix((indexed * parts + i).astype(np.uint64)))
-
-    for i in range(parts):
-        at, size = _segment(length, i, parts)
-        keys.append(key(at, size, length, i))
+    keys = [segment_key(hashes, start, length, i, edits + 1) for i in range(edits + 1)]
     for shorter in range(edits + 1):
-        for i in range(parts):
-            at, size = _segment(length - shorter, i, parts)
-            for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-                if shorter or shift:
-                    keys.append(key(at + shift, size, length - shorter, i))
+        keys += [segment_key(hashes, start, length - shorter, i, edits + 1, shift) for i, shift in places(edits, shorter) if shorter or shift]
     return np.stack(keys, axis=1)
 
 
@@ -92,14 +102,18 @@ def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return start, length, row, np.searchsorted(breaks, start) - np.searchsorted(breaks, offsets[row])
 
 
-def _describe(ids: list, texts: list[bytes]) -> pa.RecordBatch:
+def _joined(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """The bytes of all texts, what _lines says of them, the lines' hashes, and the first of equal long lines."""
     joined = b"".join(texts)
     data = np.frombuffer(joined, np.uint8).astype(np.uint64)
-    offsets = np.cumsum([0, *map(len, texts)], dtype=np.int64)
-    start, length, row, number = _lines(data, offsets)
+    start, length, row, number = _lines(data, np.cumsum([0, *map(len, texts)], dtype=np.int64))
     line = np.array([xxhash.xxh64_intdigest(joined[a : a + n], 42) for a, n in zip(start.tolist(), length.tolist(), strict=True)], np.uint64)
     first = np.sort(np.unique(line, return_index=True)[1])
-    first = first[length[first] >= MIN_BYTES]
+    return data, start, length, row, number, line, first[length[first] >= MIN_BYTES]
+
+
+def _describe(ids: list, texts: list[bytes]) -> pa.RecordBatch:
+    data, start, length, row, number, line, first = _joined(texts)
     keys = np.zeros((len(line), KEYS), np.int64)
     sketch = np.zeros(len(line), np.int64)
     if len(line):
@@ -115,12 +129,47 @@ def _describe(ids: list, texts: list[bytes]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, names=["doc_id", "number", "line", "sketch", *(f"k{k}" for k in range(KEYS))])
 
 
-def lines_of(docs: DataFrame) -> DataFrame:
-    """(doc_id, number, line, sketch, k0, k1, ...) of every line that is not blank.
+def word_edits(words: int) -> int:
+    """In how many words a line of so many words may differ.
 
-    ``line`` is Spark's hash of its text. Only lines of MIN_BYTES or more have keys, and of
-    equal ones that are read together only the first.
+    The places to probe grow with the cube of the edits, so the root keeps them in
+    proportion to the length of the line, or nearly.
     """
+    return math.isqrt(words // MIN_WORDS)
+
+
+def _words(data: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every match of WORD; lines that begin at ``start`` begin a word."""
+    character = np.flatnonzero((data < 0x80) | (data >= 0xC0))
+    blank, wide = data[character] <= 32, data[character] >= 0xE0
+    begins = wide | np.append(True, (blank | wide)[:-1])[: len(character)]
+    begins[np.searchsorted(character, start)] = True
+    cut = np.flatnonzero(begins | blank)
+    ends = np.append(character[cut[1:]], len(data))[: len(cut)]
+    return character[cut][~blank[cut]], ends[~blank[cut]]
+
+
+def _describe_words(_: list, texts: list[bytes]) -> pa.RecordBatch:
+    """(key, line, own) for the segments of words of long lines, and for those that they probe."""
+    data, start, length, _, _, line, first = _joined(texts)
+    begin, end = _words(data, start)
+    hashes = TextHashes(TextHashes(data).of(begin, end))
+    at = np.searchsorted(begin, start[first])
+    count = np.searchsorted(begin, start[first] + length[first]) - at
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, bool))]
+    allowed = np.array([word_edits(n) for n in range(count.max(initial=0) + 1)])
+    for edits in range(1, allowed[-1] + 1):
+        for shorter in range(edits + 1):
+            chosen = np.flatnonzero((count >= shorter) & (allowed[np.maximum(count - shorter, 0)] == edits))
+            for i, shift in places(edits, shorter) if len(chosen) else ():
+                key = segment_key(hashes, at[chosen], count[chosen] - shorter, i, edits + 1, shift)
+                found.append((key, line[first[chosen]], np.full(len(chosen), not shorter and not shift)))
+    key, line, own = map(np.concatenate, zip(*found, strict=True))
+    return pa.RecordBatch.from_arrays([pa.array(key.astype(np.int64)), pa.array(line.astype(np.int64)), pa.array(own)], names=["key", "line", "own"])
+
+
+def _in_slices(docs: DataFrame, describe: Callable[[list, list[bytes]], pa.RecordBatch], schema: str) -> DataFrame:
+    """What ``describe`` makes of the ids and texts of ``docs``, a few megabytes at a time."""
     share_code(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,16 +180,24 @@ def lines_of(docs: DataFrame) -> DataFrame:
                 texts.append(text.as_py() or b"")
                 size += len(texts[-1])
                 if size > _SLICE:
-                    yield _describe(ids, texts)
+                    yield describe(ids, texts)
                     ids, texts, size = [], [], 0
-            yield _describe(ids, texts)
+            yield describe(ids, texts)
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, schema)
 
-    source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return source.mapInArrow(run, "doc_id long, number int, line long, sketch long, " + ", ".join(f"k{k} long" for k in range(KEYS)))
 
+def lines_of(docs: DataFrame) -> DataFrame:
+    """(doc_id, number, line, sketch, k0, k1, ...) of every line that is not blank.
 
-def within(a: bytes, b: bytes, edits: int = EDITS) -> bool:
-    """Whether two texts are within ``edits`` edits, by a bit-parallel band of diagonals.
+    ``line`` is Spark's hash of its text. Only lines of MIN_BYTES or more have keys, and of
+    equal ones that are read together only the first.
+    """
+    return _in_slices(docs, _describe, "doc_id long, number int, line long, sketch long, " + ", ".join(f"k{k} long" for k in range(KEYS)))
+
+
+def within(a: bytes | list[bytes], b: bytes | list[bytes], edits: int = EDITS) -> bool:
+    """Whether two texts, or two lists of words, are within ``edits`` edits, by a bit-parallel band of diagonals.
 
     Bit ``d`` + ``edits`` of ``reached[e]`` says that e edits turn the bytes of ``a`` read so
     far into as many bytes of ``b`` and ``d`` more.
@@ -162,15 +219,33 @@ def within(a: bytes, b: bytes, edits: int = EDITS) -> bool:
     return bool(reached[-1] >> (len(b) - len(a) + edits) & 1)
 
 
+def alike(a: bytes, b: bytes) -> bool:
+    """Whether two lines are within EDITS edits, or differ in no more words than the shorter one may."""
+    if within(a, b):
+        return True
+    a, b = WORD.findall(a), WORD.findall(b)
+    edits = word_edits(min(len(a), len(b)))
+    return edits > 0 and within(a, b, edits)
+
+
+def _share_words(docs: DataFrame) -> DataFrame:
+    """(a, b) for pairs of different lines that share a segment of words."""
+    keyed = _in_slices(docs, _describe_words, "key long, line long, own boolean").groupBy("key").agg(
+        F.collect_set("line").alias("lines"), F.collect_set(F.when(F.col("own"), F.col("line"))).alias("own"))
+    met = keyed.where((F.size("lines") > 1) & (F.size("own") > 0)).select("lines", F.explode("own").alias("b"))
+    met = met.select(F.explode("lines").alias("line"), "b").where("line != b")
+    return met.select(F.least("line", "b").alias("a"), F.greatest("line", "b").alias("b"))
+
+
 def links(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """(a, b) for all pairs of different lines within EDITS edits, each pair once."""
+    """(a, b) for all pairs of different lines of MIN_BYTES or more that are alike, each pair once."""
     names = [f"k{k}" for k in range(KEYS)]
     distinct = lines.where("k0 is not null").groupBy("line").agg(F.first("sketch").alias("sketch"), *[F.first(k).alias(k) for k in names])
     keyed = distinct.select("line", "sketch", F.posexplode(F.array(*names)).alias("place", "key"))
     indexed = keyed.where(F.col("place") <= EDITS).select("key", F.col("line").alias("b"), F.col("sketch").alias("other"))
     near = (F.col("line") != F.col("b")) & (F.bit_count(F.col("sketch").bitwiseXOR(F.col("other"))) <= 4 * EDITS)
     met = keyed.join(indexed, "key").where(near).select(F.least("line", "b").alias("a"), F.greatest("line", "b").alias("b"))
-    pairs = store(met.distinct(), "line-pairs")
+    pairs = store(met.union(_share_words(docs)).distinct(), "line-pairs")
 
     wanted = store(pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct(), "line-ids")
     if wanted.count() <= BROADCAST_LINES:
@@ -181,7 +256,7 @@ def links(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def close(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([within(x, y) for x, y in zip(a, b, strict=True)], dtype=bool)
+        return pd.Series([alike(x, y) for x, y in zip(a, b, strict=True)], dtype=bool)
 
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return both.where(close("text_a", "text_b")).select("a", "b")
@@ -190,7 +265,7 @@ def links(docs: DataFrame, lines: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, n_lines, removed) of every document with a line that is not blank.
 
-    Equal lines, and lines linked by EDITS edits or fewer, form a class. Blank lines do
+    Equal lines, and longer lines that are alike, form a class. Blank lines do
     not count. The first line of a class stays, by document id and place; ``removed`` has the numbers of the others, from 0.
     Null texts have no lines; rows that repeat a document id count as one document.
     """

@@ -177,6 +177,28 @@ def test_line_links_are_complete(spark):
     assert got == {(min(p), max(p)) for p in itertools.combinations(known, 2) if _distance(known[p[0]], known[p[1]]) <= 2}
 
 
+def test_long_lines_may_differ_in_words(spark):
+    rng = random.Random(9)
+
+    def reworded(words):
+        words = list(words)
+        for _ in range(rng.randrange(5)):
+            i = rng.randrange(len(words))
+            words[i : i + rng.randrange(2)] = rng.choice([[], ["replacement"], ["日本"]])
+        return " ".join(words)
+
+    lines = sorted({reworded(prose(rng, n).split()) for n in (9, 11, 38, 41, 92, 165) for _ in range(25)})
+    docs = documents(spark, ["\n".join(lines[i : i + 3]) for i in range(0, len(lines), 3)])
+    got = {(r.a, r.b) for r in line_dedup.links(docs, line_dedup.lines_of(docs)).collect()}
+    seen = docs.select(F.explode(F.split("text", "\n")).alias("t")).distinct()
+    known = {r.h: r.t for r in seen.select(F.xxhash64("t").alias("h"), "t").collect()}
+    words = {h: re.findall("[日本]|[^ 日本]+", t) for h, t in known.items()}
+    allowed = lambda a, b: int((min(len(words[a]), len(words[b])) / 10) ** 0.5)
+    near = lambda a, b: _distance(words[a], words[b]) <= allowed(a, b) or (
+        abs(len(known[a]) - len(known[b])) <= 2 and _distance(known[a].encode(), known[b].encode()) <= 2)
+    assert got == {(min(p), max(p)) for p in itertools.combinations(known, 2) if near(*p)}
+
+
 def test_short_lines_repeat_exactly(spark):
     docs = documents(spark, ["All rights reserved.\n\nfirst", "second\n\nAll rights reserved.", "All rights reserved!\n", "\nfirst\n"])
     found = {r.doc_id: (r.n_lines, r.removed) for r in line_dedup.repeated_lines(docs).collect()}
