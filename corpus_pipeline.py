@@ -37,9 +37,9 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which one word in twenty or more repeats a benchmark passage."""
-    found = decontaminate.find_items(docs, read(spark, sf_dir, "benchmark"))
-    return _only(docs, found.where(~decontaminate.contaminated()))
+    """Drop documents of which one word in twenty or more repeats a benchmark passage; cut the passages out of others."""
+    kept = decontaminate.without_items(docs, read(spark, sf_dir, "benchmark"))
+    return kept.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

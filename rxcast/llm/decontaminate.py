@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxcast.llm.common import share_code
@@ -146,25 +146,52 @@ def build_automaton(items: DataFrame, window: int = 13) -> ItemAutomaton:
     return ItemAutomaton.build([(r[0] or "", bytes(r[1])) for r in rows], window)
 
 
+def hit_spans(text: bytes | None, hit: np.ndarray) -> list[list[int]]:
+    """Start and end, in bytes, of every run of hit words."""
+    if not hit.any():
+        return []
+    at = [m.span() for m in WORD.finditer(text.lower())]
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], hit, [0]]))).tolist()
+    return [[at[start][0], at[end - 1][1]] for start, end in zip(edges[::2], edges[1::2], strict=True)]
+
+
 def find_items(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFrame:
     """Words of every document (doc_id, text) that lie in a passage of an item.
 
     A passage is ``window`` consecutive item words, or a whole shorter item. Returns doc_id,
-    n_words, n_hit, n_items and items_sha256 (of the sorted item ids, comma-joined). Null
-    texts have no words; repeated documents and items are handled row by row.
+    n_words, n_hit, n_items, items_sha256 (of the sorted item ids, comma-joined) and spans
+    (start and end of every hit stretch, in UTF-8 bytes). Null texts have no words; repeated
+    documents and items are handled row by row.
     """
-    share_code(docs.sparkSession)
-    automaton = docs.sparkSession.sparkContext.broadcast(build_automaton(items, window))
+    return docs.select("doc_id", _matcher(items, window).alias("m")).select("doc_id", "m.*")
+
+
+def without_items(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFrame:
+    """The rows of ``docs`` that are not contaminated, with the item passages cut out of their text."""
+    found = docs.select(F.struct(*docs.columns).alias("doc"), _matcher(items, window).alias("m")).select("doc", "m.*").where(~contaminated())
+    text = F.col("doc.text")
+    ends = F.concat(F.array(F.lit(0)), F.transform("spans", lambda s: s[1]))
+    starts = F.concat(F.transform("spans", lambda s: s[0]), F.array(F.octet_length(text)))
+    between = F.zip_with(ends, starts, lambda a, b: F.substring(text.cast("binary"), a + 1, b - a).cast("string"))
+    cut = F.when(F.col("n_hit") > 0, F.array_join(between, "")).otherwise(text)
+    return found.select(*[cut.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
+
+
+def _matcher(items: DataFrame, window: int) -> Column:
+    """What the automaton of ``items`` finds in the text column."""
+    share_code(items.sparkSession)
+    automaton = items.sparkSession.sparkContext.broadcast(build_automaton(items, window))
 
-    @F.pandas_udf("n_words long, n_hit long, n_items long, items_sha256 string")
+    @F.pandas_udf("n_words long, n_hit long, n_items long, items_sha256 string, spans array<array<int>>")
     def matched(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             n, hit, found = automaton.value.match(text)
-            rows.append((n, int(hit.sum()), len(found), hashlib.sha256(",".join(sorted(found)).encode()).hexdigest()))
-        return pd.DataFrame(rows, columns=["n_words", "n_hit", "n_items", "items_sha256"])
+            rows.append((n, int(hit.sum()), len(found), hashlib.sha256(",".join(sorted(found)).encode()).hexdigest(), hit_spans(text, hit)))
+        return pd.DataFrame(rows, columns=["n_words", "n_hit", "n_items", "items_sha256", "spans"])
 
-    return docs.select("doc_id", matched(F.col("text").cast("binary")).alias("m")).select("doc_id", "m.*")
+    # Spark would run a deterministic function once more for a filter on its result.
+    return matched.asNondeterministic()(F.col("text").cast("binary"))
 
 
 def contaminated(one_in: int = 20):

@@ -61,7 +61,7 @@ def encode_and_decode(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of every document repeats passages of benchmark items."""
     found = decontaminate.find_items(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
-    return found.withColumn("contaminated", decontaminate.contaminated())
+    return found.drop("spans").withColumn("contaminated", decontaminate.contaminated())
 
 
 def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:

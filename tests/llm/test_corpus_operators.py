@@ -149,6 +149,16 @@ def test_item_passages():
         assert n == 60 and found == names and (got == hit).all()
 
 
+def test_passages_are_cut_out_of_kept_documents(spark, tmp_dir):
+    passage = " ".join(f"Item{c}" for c in "abcdefghijklmno")
+    spark.createDataFrame([("i", passage.lower())], "item_id string, text string").write.parquet(f"{tmp_dir}/benchmark.parquet")
+    before, after = "é ß, " * 200, " (日本) end." * 100
+    docs = documents(spark, [f"{before}{passage}{after}{passage}", passage, "clean text", None])
+    kept = corpus_pipeline.unseen_documents(spark, docs, tmp_dir)
+    assert kept.columns == docs.columns
+    assert [(r.doc_id, r.text) for r in kept.orderBy("doc_id").collect()] == [(0, before + after), (2, "clean text"), (3, None)]
+
+
 def _distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
