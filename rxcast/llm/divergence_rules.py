@@ -103,15 +103,17 @@ def distance(p: Column, q: Column) -> Column:
 
 
 def judge(
-    docs: DataFrame, common_words: dict[str, tuple[str, ...]] = COMMON_WORDS, min_words: int = 150,
+    docs: DataFrame, common_words: dict[str, tuple[str, ...]] = COMMON_WORDS, min_words: int = 100,
     min_chars: int = 200, max_class_distance: float = 0.27, max_word_distance: float = 0.225,
+    max_short_distance: float = 0.28,
 ) -> DataFrame:
     """Counts, distances and a verdict for every row of ``docs`` (doc_id, text, lang).
 
     The references are the histograms of all documents of each language that
     ``common_words`` lists. A document's distances are those to the nearest language, so
-    its own ``lang`` may be null or wrong. Each distance counts only from ``min_chars``
-    characters or ``min_words`` words on; below, and where no reference exists, it passes.
+    its own ``lang`` may be null or wrong. The distance of characters counts only from
+    ``min_chars`` characters on. That of common words may reach ``max_short_distance`` below
+    ``min_words`` words, where few of them are expected. Without a reference both pass.
     ``base_failed`` marks texts under 50 words, or with more than half of their words in
     repeated passages; they are never kept. Null texts count as empty.
     """
@@ -136,7 +138,7 @@ def judge(
     df = df.withColumns({"class_distance": nearest(to_classes), "word_distance": nearest(to_words)})
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     unlike = ((F.col("word_chars") >= min_chars) & (F.col("class_distance") > max_class_distance)) | (
-        (F.col("n_words") >= min_words) & (F.col("word_distance") > max_word_distance))
+        F.col("word_distance") > F.when(F.col("n_words") >= min_words, max_word_distance).otherwise(max_short_distance))
     return df.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & ~unlike).alias("kept"), "class_distance", "word_distance")

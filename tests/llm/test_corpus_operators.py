@@ -84,6 +84,14 @@ def test_noise_is_rejected_by_its_distribution(spark):
     assert not any(kept[40:])
 
 
+def test_short_noise_is_rejected_by_its_words(spark):
+    rng = random.Random(10)
+    clean = [prose(rng, n) for n in (70, 120, 300) for _ in range(15)]
+    noise = [" ".join(rng.choice(("stone", "river", "cloud", "maple", "seven")) + rng.choice("abcdefgh") + rng.choice("klmnop") for _ in range(n)) for n in (70, 120)]
+    rows = divergence_rules.judge(documents(spark, clean + noise)).orderBy("doc_id").collect()
+    assert not any(r.base_failed for r in rows) and [r.kept for r in rows] == [True] * 45 + [False] * 2
+
+
 def _spans(text, kinds):
     found = [(m.start(), k, m.end()) for k, (_, pattern, good) in enumerate(kinds) for m in re.finditer(pattern, text) if good(m)]
     return ",".join(f"{kinds[k][0]}:{a}:{b}" for a, k, b in sorted(found))
