@@ -190,27 +190,33 @@ def t_quantile_975(dof: float) -> float:
 
 
 class AdditiveModel:
-    """Penalised least-squares fit of trend + yearly season on one series.
+    """Trend plus yearly season on one series, with few bends in the trend.
 
-    * trend: intercept, slope and hinge terms at changepoints spread over the first
-      80% of the history, each slope change with a tight normal prior (scale 0.05 on
-      the scaled series), approximating the Laplace prior's shrinkage;
-    * season: Fourier terms of a 365.25-day period with a wider prior;
+    * trend: intercept, slope and hinge terms at changepoints spread over the first 80% of the
+      history. Slope changes have a Laplace prior (scale 0.05 on the scaled series), which keeps
+      most of them near zero and lets one real bend be large. It is fitted as a ridge whose
+      weights follow from the slope changes of the step before;
+    * season: Fourier terms of a 365.25-day period with a wider normal prior;
     * noise: estimated with the effective degrees of freedom of the penalised fit;
-      intervals are posterior-predictive with a Student t quantile.
+    * intervals: the 95% range of ``draws`` seeded futures. Each adds new slope changes, as often
+      and as large as the history had them, to the uncertainty of the fit and Student t noise. So
+      intervals widen with the horizon.
 
     Two Fourier pairs by default: on two years of monthly points, held-out months were
     predicted slightly better than with three or four, at the same interval coverage.
     """
 
     def __init__(self, fourier_order: int = 2, changepoints: int = 25, changepoint_range: float = 0.8,
-                 changepoint_scale: float = 0.05, season_scale: float = 0.3, trend_scale: float = 5.0):
+                 changepoint_scale: float = 0.05, season_scale: float = 0.3, trend_scale: float = 5.0,
+                 draws: int = 1000, seed: int = 7):
         self.fourier_order = fourier_order
         self.changepoints = changepoints
         self.changepoint_range = changepoint_range
         self.changepoint_scale = changepoint_scale
         self.season_scale = season_scale
         self.trend_scale = trend_scale
+        self.draws = draws
+        self.seed = seed
 
     def _features(self, days: np.ndarray) -> np.ndarray:
         ts = (days - self.t0) / self.span
@@ -237,30 +243,58 @@ class AdditiveModel:
             self.cps = np.array([])
         self.order = min(self.fourier_order, 6)
         X = self._features(days)
+        bends = slice(2, 2 + len(self.cps))
         prec = np.concatenate([
             np.full(2, 1.0 / self.trend_scale**2),
             np.full(len(self.cps), 1.0 / self.changepoint_scale**2),
             np.full(2 * self.order, 1.0 / self.season_scale**2),
         ])
         xtx, xty = X.T @ X, X.T @ ys
+        unsure = prec.copy()
         sigma2 = max(float(np.var(ys)), 1e-6)
-        for _ in range(8):
-            A = xtx + sigma2 * np.diag(prec)
-            Ainv = np.linalg.pinv(A)
+        for _ in range(30):
+            Ainv = np.linalg.pinv(xtx + sigma2 * np.diag(prec), hermitian=True)
             beta = Ainv @ xty
             resid = ys - X @ beta
             edf = float(np.trace(X @ Ainv @ X.T))
             self.dof = max(n - edf, 1.0)
             sigma2 = max(float(resid @ resid) / self.dof, 1e-10)
-        self.beta, self.Ainv, self.sigma2 = beta, Ainv, sigma2
+            # A normal prior of this precision touches the Laplace prior at the present value.
+            prec[bends] = 1.0 / (self.changepoint_scale * np.maximum(np.abs(beta[bends]), 1e-4))
+        # A slope change that was fitted as none is not known to be none: judge the fit's
+        # uncertainty under the prior that it began with.
+        self.Ainv = np.linalg.pinv(xtx + sigma2 * np.diag(unsure), hermitian=True)
+        self.beta, self.sigma2 = beta, sigma2
         return self
 
-    def predict(self, days: np.ndarray, width_quantile: float | None = None):
+    def slope_changes(self) -> list[tuple[float, float]]:
+        """(day, change of slope per day) at every changepoint, in the units of the series."""
+        changes = self.beta[2 : 2 + len(self.cps)] * self.scale / self.span
+        return list(zip((self.t0 + self.cps * self.span).tolist(), changes.tolist(), strict=True))
+
+    def _future_bends(self, ts: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+        """What new slope changes after the history add to the trend at ``ts``, one row per draw."""
+        ahead = max(float(ts.max()) - 1.0, 0.0)
+        if not len(self.cps) or ahead == 0.0:
+            return np.zeros((self.draws, len(ts)))
+        size = np.abs(self.beta[2 : 2 + len(self.cps)]).mean() + 1e-8
+        count = rng.poisson(len(self.cps) / self.changepoint_range * ahead, self.draws)
+        bend = 1.0 + rng.random((self.draws, max(int(count.max()), 1))) * ahead
+        change = np.where(np.arange(bend.shape[1]) < count[:, None], rng.laplace(0.0, size, bend.shape), 0.0)
+        return np.stack([(np.maximum(t - bend, 0.0) * change).sum(axis=1) for t in ts], axis=1)
+
+    def predict(self, days: np.ndarray):
+        """(estimate, lower, upper) at ``days``; the same fit always gives the same bounds."""
         X = self._features(days)
         est = X @ self.beta
-        var = self.sigma2 * (1.0 + np.einsum("ij,jk,ik->i", X, self.Ainv, X))
-        q = t_quantile_975(self.dof) if width_quantile is None else width_quantile
-        half = q * np.sqrt(np.maximum(var, 0.0))
+        rng = np.random.default_rng(self.seed)
+        fit_sd = np.sqrt(np.maximum(self.sigma2 * np.einsum("ij,jk,ik->i", X, self.Ainv, X), 0.0))
+        sd = np.sqrt(self.sigma2 + fit_sd**2)
+        # Even quantiles of one symmetric noise term, in random order: less ragged than free draws.
+        noise = np.sort(rng.standard_t(self.dof, self.draws))
+        noise *= t_quantile_975(self.dof) / max(np.quantile(np.abs(noise), 0.95), 1e-9)
+        off = self._future_bends((days - self.t0) / self.span, rng) + np.outer(rng.permutation(noise), sd)
+        half = np.quantile(np.abs(off), 0.95, axis=0)
         return est * self.scale, (est - half) * self.scale, (est + half) * self.scale
 
 
@@ -291,11 +325,11 @@ def _month_starts_after(last: _dt.date, periods: int) -> list[_dt.date]:
 
 
 def fit_predict(ds_train: pd.Series, y_train: np.ndarray, ds_out: pd.Series,
-                model: AdditiveModel | None = None):
-    """Fit on one series and predict at ``ds_out``; null estimates below 2 points."""
+                model: AdditiveModel | None = None, least: int = 2):
+    """Fit on one series and predict at ``ds_out``; null estimates below ``least`` points."""
     n = len(y_train)
     m = len(ds_out)
-    if n < 2:
+    if n < least:
         nan = np.full(m, np.nan)
         return nan, nan, nan
     try:
@@ -308,8 +342,11 @@ def fit_predict(ds_train: pd.Series, y_train: np.ndarray, ds_out: pd.Series,
 
 
 def additive_forecast(series: DataFrame, keys: Sequence[str] = ("product",), periods: int = PERIODS,
-                      model: AdditiveModel | None = None) -> DataFrame:
-    """Forecast every series ``periods`` months past its own last month (grouped map)."""
+                      model: AdditiveModel | None = None, least: int = 2) -> DataFrame:
+    """Forecast every series ``periods`` months past its own last month (grouped map).
+
+    Series of fewer than ``least`` points have null estimates.
+    """
     keys = list(keys)
     key_fields = [f for f in series.schema.fields if f.name in keys]
     out_schema = T.StructType([
@@ -323,7 +360,7 @@ def additive_forecast(series: DataFrame, keys: Sequence[str] = ("product",), per
         ds_hist = pd.to_datetime(pdf["ds"]).dt.date
         ds_all = list(ds_hist) + _month_starts_after(max(ds_hist), periods)
         ds_all = pd.Series(ds_all)
-        est, lo, hi = fit_predict(ds_hist, pdf["y"].to_numpy(), ds_all, proto)
+        est, lo, hi = fit_predict(ds_hist, pdf["y"].to_numpy(), ds_all, proto, least)
         out = pd.DataFrame({"ds": ds_all, "yhat": est, "lo": lo, "hi": hi})
         for k in keys:
             out[k] = pdf[k].iloc[0]

@@ -11,10 +11,11 @@ import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxcast import schemas
-from rxcast.operators import cleaning, forecast, marts, reports, synthetic
-from rxcast.plans import jobs
+from rxcast.operators import cleaning, forecast, history, marts, reconcile, recovery, reports, synthetic
+from rxcast.plans import jobs, mart_refresh
 from rxcast.session import read_table, work_dir
 from rxcast.sources import csv_files, feed_csv
 from rxcast.sources.layers import read_layer, write_layer
@@ -246,9 +247,9 @@ def export_sales_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def publish_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """The product forecast published under a key and read back from the store."""
-    target = csv_files.publish(
-        product_revenue_forecast(spark, base_dir), work_dir(spark, "publish_forecast"), jobs.FORECAST_KEY)
-    return csv_files.read_csv(spark, target, schemas.FORECAST_SCHEMA)
+    base = work_dir(spark, "publish_forecast")
+    csv_files.publish(product_revenue_forecast(spark, base_dir), base, jobs.FORECAST_KEY)
+    return csv_files.read_published(spark, base, jobs.FORECAST_KEY, schemas.FORECAST_SCHEMA)
 
 
 def daily_run(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -294,3 +295,40 @@ def account_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
 def feed_correction_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """The share of each delivered file's rows that a later file corrects."""
     return reports.feed_correction_share(sales(spark, base_dir))
+
+
+def recover_misdated_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales whose date is oddly written but readable, as silver rows in a layer of their own."""
+    path = f"{work_dir(spark, 'recover_misdated_sales')}/recovered"
+    found = recovery.recover_misdated_sales(sales(spark, base_dir), as_of=AS_OF, at=RUN_AT)
+    schema = found.schema
+    write_layer(found, path, schemas.SILVER_PARTITIONS)
+    return read_layer(spark, path, schema, schemas.SILVER_PARTITIONS)
+
+
+def sale_record_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every sale record with the time it was valid."""
+    path = f"{work_dir(spark, 'sale_record_history')}/history"
+    found = history.record_history(sales(spark, base_dir))
+    write_layer(found, path)
+    return read_layer(spark, path, found.schema)
+
+
+def product_mart_refresh(spark: SparkSession, base_dir: str, cutoff: str = "2025-01-01 00:00:00 UTC") -> DataFrame:
+    """The mart rows that deliveries since ``cutoff`` add or restate in the mart published before."""
+    rows, path = sales(spark, base_dir), work_dir(spark, "product_mart_refresh")
+    landed_before = F.col("received_at") < F.lit(cutoff).cast("timestamp")
+    mart_refresh.refresh_product_mart(spark, rows.where(landed_before), path, as_of=AS_OF)
+    return mart_refresh.refresh_product_mart(spark, rows.where(~landed_before), path, as_of=AS_OF)
+
+
+def reconciled_revenue_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Six months of revenue by product and region, by product and in total, which add up."""
+    return reconcile.reconciled_forecast(silver(spark, base_dir))
+
+
+def generated_sales_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A load test: every stage over as many generated sales as were delivered, 100,000 at least."""
+    n = max(sales(spark, base_dir).count(), 100_000)
+    return jobs.generated_run(spark, catalog(spark, base_dir), domains(spark, base_dir), work_dir(spark, "generated_sales_run"),
+                              n=n, seed=42, as_of=AS_OF, at=RUN_AT)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rxcast.sources import versions
+
 _EMPTY_MARK = "\u0001"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 DATE_FORMAT = "yyyy-MM-dd"
@@ -62,11 +64,18 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def publish(df: DataFrame, base_uri: str, key: str = "forecasts/sales_forecast.csv") -> str:
-    """Write ``df`` as headered CSV under ``base_uri/key``, replacing what the key held.
+    """Write ``df`` as headered CSV under ``base_uri/key`` and return the folder that holds it.
 
-    Executors write their part files straight to the target store (any Hadoop file
-    system URI: ``s3a://``, ``abfss://``, ``file://``); the driver moves no data.
+    It replaces what the key held in one step (see :mod:`rxcast.sources.versions`), so a failed
+    run leaves the last complete table published. Executors write their part files straight to
+    the target store (any Hadoop file system URI: ``s3a://``, ``abfss://``, ``file://``); the
+    driver moves no data.
     """
     target = f"{base_uri.rstrip('/')}/{key.lstrip('/')}"
-    write_csv(df, target)
-    return target
+    return versions.replace(df.sparkSession, target, lambda folder: write_csv(df, folder))
+
+
+def read_published(spark: SparkSession, base_uri: str, key: str, schema: T.StructType) -> DataFrame:
+    """The rows last published under ``base_uri/key``; none before the first time."""
+    folder = versions.current(spark, f"{base_uri.rstrip('/')}/{key.lstrip('/')}")
+    return read_csv(spark, folder, schema) if folder else spark.createDataFrame([], schema)

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rxcast.sources import versions
+
 HIDDEN_PREFIX = "__pv_"
 
 
@@ -74,3 +76,24 @@ def read_layer(spark: SparkSession, path: str, schema: T.StructType,
         df = df.where((F.col(name) == folder_value(wanted)) & (F.col(_hidden(name)) == wanted))
     restored = df.withColumns({c: F.col(_hidden(c)) for c in parts})
     return restored.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], *keep)
+
+
+def replace_layer(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+    """Replace a layer so that readers find the last complete version until the new one is written.
+
+    Returns the folder of the new version. Read the layer with :func:`read_current`.
+    """
+    return versions.replace(df.sparkSession, path, lambda folder: write_layer(df, folder, partition_by))
+
+
+def read_current(spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str] = (),
+                 keep: Sequence[str] = (), only: dict[str, object] | None = None) -> DataFrame:
+    """The last complete version of a layer written by :func:`replace_layer`, else no rows.
+
+    The arguments are those of :func:`read_layer`.
+    """
+    folder = versions.current(spark, path)
+    if folder:
+        return read_layer(spark, folder, schema, partition_by, keep, only)
+    extra = [T.StructField(k, T.LongType() if k.endswith("line_no") else T.StringType(), True) for k in keep]
+    return spark.createDataFrame([], T.StructType(schema.fields + extra))

@@ -26,7 +26,6 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rxcast import schemas
 from rxcast.operators import cleaning
+from rxcast.session import path_exists
 from rxcast.sources.layers import read_layer, write_layer
 from rxcast.streaming import ANY_AGE
 
@@ -52,13 +52,9 @@ def latest_first() -> list:
 
 
 def _commits(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The commit log, or None before the first commit (any other read error is raised)."""
-    try:
-        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{table_dir}/_commits")
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
+    """The commit log, or None before the first commit."""
+    log = f"{table_dir}/_commits"
+    return spark.read.schema(COMMIT_SCHEMA).parquet(log) if path_exists(spark, log) else None
 
 
 def _commit(spark: SparkSession, table_dir: str, batch_id: int, kind: str, at: _dt.datetime) -> None:

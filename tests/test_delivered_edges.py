@@ -145,7 +145,7 @@ def test_corrected_rows_per_file(spark):
     rows = [sale(record_id="a"), sale(record_id="a"), sale(record_id="a", revenue=1.0, **later), sale(record_id="b"),
             sale(record_id="b", **later), sale(record_id=None), sale(record_id=None, revenue=2.0, **later)]
     got = {r.source_file: (r.row_total, r.corrected_rows) for r in reports.feed_correction_share(sales_df(spark, *rows)).collect()}
-    assert got == {"feed_a.csv": (4, 2), "b.csv": (3, 0)}
+    assert got == {"clinics_0120.csv": (4, 2), "b.csv": (3, 0)}
 
 
 def test_cohorts_list_idle_months(spark):

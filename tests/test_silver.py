@@ -14,31 +14,31 @@ def clean(spark, *rows, **kw):
     return cleaning.silver_clean(sales_df(spark, *rows), as_of=kw.pop("as_of", AS_OF), **kw)
 
 
-def test_null_record_id_dropped(spark):
-    out = clean(spark, sale(), sale(record_id=None, product="MIRADEX", revenue=2000.0))
-    assert out.count() == 1
-
-
-def test_duplicates_removed(spark):
-    b = sale(record_id="5d1e3c70-0002", sale_date="2023-02-01", subject_area="WHOLESALE", sales_team="KEY ACCOUNTS")
-    assert clean(spark, sale(), sale(), b).count() == 2
-
-
-def test_non_positive_revenue_removed(spark):
-    rows = [sale(), sale(record_id="5d1e3c70-0002", sale_date="2023-02-01", revenue=-100.0),
-            sale(record_id="5d1e3c70-0003", sale_date="2023-03-01", revenue=0.0)]
-    assert clean(spark, *rows).count() == 1
-
-
-def test_text_standardised(spark):
-    r = clean(spark, sale(product="  zephralin  ", category="retinal", subject_area="direct",
-                          sales_team="west team", region="ny")).first()
-    assert (r.product, r.category, r.subject_area, r.sales_team, r.region) == (
-        "ZEPHRALIN", "RETINAL", "DIRECT", "WEST TEAM", "NY")
-
-
-def test_unit_price(spark):
-    assert clean(spark, sale()).first().avg_unit_price == 500.0
+def ids(df):
+    return sorted(r.record_id for r in df.select("record_id").collect())
+
+
+def test_a_delivery_with_many_faults(spark):
+    # Each made-up row has the fault that its id names; only sound records stay, once each.
+    day = dt.timedelta(days=1)
+    rows = [
+        sale(record_id="sound"), sale(record_id="resent"), sale(record_id="resent", received_at=T0 + day),
+        sale(record_id="resent", source_file="clinics_0121.csv", revenue=9.99, received_at=T0 + day),
+        sale(record_id=None), sale(record_id=None, revenue=-1.0), sale(record_id="refund", revenue=-351.6),
+        sale(record_id="free", revenue=0.0), sale(record_id="returned", units_sold=-8), sale(record_id="no units", units_sold=0),
+        sale(record_id="cheap", revenue=0.01), sale(record_id="Sound"),
+    ]
+    out = clean(spark, *rows)
+    assert ids(out) == ["Sound", "cheap", "resent", "sound"]
+    assert out.where("record_id = 'resent'").first().revenue == 351.6
+
+
+def test_untidy_text_and_price(spark):
+    untidy = sale(product=" novipax", category="Dermal ", subject_area="  clinics  ", sales_team="cOAST", region="or",
+                  units_sold=3, revenue=100.0)
+    r = clean(spark, untidy).first()
+    assert (r.product, r.category, r.subject_area, r.sales_team, r.region) == ("NOVIPAX", "DERMAL", "CLINICS", "COAST", "OR")
+    assert r.avg_unit_price == 33.33
 
 
 def test_unit_price_rounds_half_up(spark):

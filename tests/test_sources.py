@@ -5,12 +5,14 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rxcast import schemas
 from rxcast.operators import cleaning, synthetic
 from rxcast.plans import jobs
-from rxcast.sources import csv_files, feed_csv
-from rxcast.sources.layers import read_layer, write_layer
+from rxcast.session import session_setting
+from rxcast.sources import csv_files, feed_csv, versions
+from rxcast.sources.layers import read_current, read_layer, replace_layer, write_layer
 from tests.helpers import T0, sale, sales_df
 
 HEADER = ",".join(schemas.RAW_COLUMNS)
@@ -80,7 +82,7 @@ def test_layer_round_trip_keeps_text_and_order(spark, tmp_dir):
     back = read_layer(spark, path, schemas.SILVER_SCHEMA, schemas.SILVER_PARTITIONS)
     assert back.columns == schemas.SILVER_COLUMNS
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
-    assert {r.category for r in back.collect()} == {"007", "", "RETINAL"}
+    assert {r.category for r in back.collect()} == {"007", "", "DERMAL"}
     write_layer(df.where("record_id = 'c'"), path, schemas.SILVER_PARTITIONS)
     assert read_layer(spark, path, schemas.SILVER_SCHEMA, schemas.SILVER_PARTITIONS).count() == 1
 
@@ -147,9 +149,9 @@ def test_daily_run_counts_and_rerun(spark, tmp_dir):
     assert first == again
     assert first["bronze"] == 30 and first["silver"] == 30 and first["product_monthly"] == 9
     assert first["forecast"] == 9 + 6
-    assert jobs.read_bronze(spark, f"{tmp_dir}/bronze/pharma_sales").count() == 30
-    assert spark.read.parquet(f"{tmp_dir}/quarantine/silver_rejects").count() == 0
-    assert spark.read.parquet(f"{tmp_dir}/quarantine/feed_bad_lines").count() == 0
+    assert read_current(spark, f"{tmp_dir}/bronze/sales", schemas.BRONZE_SCHEMA, schemas.BRONZE_PARTITIONS).count() == 30
+    assert spark.read.parquet(versions.current(spark, f"{tmp_dir}/quarantine/silver_rejects")).count() == 0
+    assert spark.read.parquet(versions.current(spark, f"{tmp_dir}/quarantine/feed_bad_lines")).count() == 0
 
 
 def test_feed_files_numbered_across_splits(spark, tmp_dir):
@@ -210,3 +212,29 @@ def test_marts_over_the_silver_layer_read_few_columns(spark, tmp_dir):
     plan = marts.team_monthly_mart(silver)._jdf.queryExecution().executedPlan().toString()
     read = [l for l in plan.splitlines() if "FileScan parquet" in l][0].split("ReadSchema: ")[1]
     assert "zip_code" not in read and "account_id" not in read and "rep_id" not in read
+
+
+def test_a_write_that_fails_halfway_leaves_the_last_layer(spark, tmp_dir):
+    path, schema = f"{tmp_dir}/layer", T.StructType([T.StructField("k", T.StringType()), T.StructField("day", T.DateType())])
+    read = lambda: sorted(map(tuple, read_current(spark, path, schema, ["k"]).collect()))
+    assert read() == []
+    good = spark.createDataFrame([("a", dt.date(2024, 1, 1)), ("b", None)], schema)
+    replace_layer(good, path, ["k"])
+    earlier, before = versions.current(spark, path), read()
+    # The writer refuses the last row's date under this setting, after it has written the others.
+    bad = spark.createDataFrame([("a", dt.date(2024, 2, 2)), ("z", dt.date(1500, 1, 1))], schema)
+    with session_setting(spark, "spark.sql.parquet.datetimeRebaseModeInWrite", "EXCEPTION"), pytest.raises(Exception):
+        replace_layer(bad, path, ["k"])
+    assert read() == before == [("a", dt.date(2024, 1, 1)), ("b", None)]
+    assert versions.superseded(spark, path) == []
+    replace_layer(good.where("k = 'b'"), path, ["k"])
+    assert read() == [("b", None)] and versions.superseded(spark, path) == [earlier]
+
+
+def test_a_failed_publication_leaves_the_last_one(spark, tmp_dir):
+    one = spark.createDataFrame([("x", 1)], "k string, n int")
+    csv_files.publish(one, tmp_dir, "f.csv")
+    with pytest.raises(Exception):
+        csv_files.publish(one.union(one.select("k", F.raise_error(F.lit("stop")).cast("int"))), tmp_dir, "f.csv")
+    assert csv_files.read_published(spark, tmp_dir, "f.csv", one.schema).collect() == one.collect()
+    assert csv_files.read_published(spark, tmp_dir, "other.csv", one.schema).count() == 0
