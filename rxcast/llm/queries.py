@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxcast.llm import bpe, decontaminate, divergence_rules, language_id, line_dedup, minhash, pii, quality, secret_scans, warc
+from rxcast.llm import bpe, decontaminate, divergence_rules, language_id, line_dedup, minhash, pii, quality, ranked_search, secret_scans, warc
 from rxcast.llm.common import crc_bucket, read
 from rxcast.session import work_dir
 
@@ -82,3 +82,8 @@ def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near-duplicates of every document."""
     return minhash.near_duplicates(read(spark, base_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.search(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"), k=20)
