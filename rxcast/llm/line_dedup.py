@@ -14,13 +14,13 @@ from __future__ import annotations
 import math
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxcast.llm.common import share_code, store
@@ -33,8 +33,6 @@ MIN_BYTES = 24
 MIN_WORDS = 10
 #: A character of three bytes or more is a word: most scripts that use them put no spaces.
 WORD = re.compile(rb"[\xe0-\xff][\x80-\xbf]*|[^\x00-\x20\xe0-\xff]+")
-#: Keys per line with two edits: three of its own segments, and nine places to probe.
-KEYS = 12
 #: Up to so many line ids (8 bytes each) are sent to every executor; more are joined.
 BROADCAST_LINES = 4_000_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -78,55 +76,18 @@ def places(edits: int, shorter: int) -> list[tuple[int, int]]:
     return [(i, shift) for i in range(edits + 1) for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1)]
 
 
-def segment_keys(hashes: TextHashes, start: np.ndarray, length: np.ndarray, edits: int = EDITS) -> np.ndarray:
-    """One row of keys per line: first its own segments, then those that it probes.
-
-    A probe looks for lines of its own length or up to ``edits`` bytes shorter. Edits before a
-    segment shift it, edits after it are limited too, and both bounds leave only few places.
-    """
-    keys = [segment_key(hashes, start, length, i, edits + 1) for i in range(edits + 1)]
-    for shorter in range(edits + 1):
-        keys += [segment_key(hashes, start, length - shorter, i, edits + 1, shift) for i, shift in places(edits, shorter) if shorter or shift]
-    return np.stack(keys, axis=1)
-
-
-def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Start, length, row and number in its text of every line that is not blank."""
-    breaks = np.flatnonzero(data == 10)
-    start = np.sort(np.concatenate([offsets[:-1], breaks + 1]))
-    length = np.sort(np.concatenate([breaks, offsets[1:]])) - start
-    inked = np.append(0, np.cumsum(data > 32))
-    filled = inked[start + length] > inked[start]
-    start, length = start[filled], length[filled]
-    row = np.searchsorted(offsets, start, "right") - 1
-    return start, length, row, np.searchsorted(breaks, start) - np.searchsorted(breaks, offsets[row])
-
-
 def _joined(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """The bytes of all texts, what _lines says of them, the lines' hashes, and the first of equal long lines."""
-    joined = b"".join(texts)
+    """The bytes of all texts, start, length and hash of their lines, and the first of equal long lines."""
+    joined = b"\n".join(texts)
     data = np.frombuffer(joined, np.uint8).astype(np.uint64)
-    start, length, row, number = _lines(data, np.cumsum([0, *map(len, texts)], dtype=np.int64))
-    line = np.array([xxhash.xxh64_intdigest(joined[a : a + n], 42) for a, n in zip(start.tolist(), length.tolist(), strict=True)], np.uint64)
-    first = np.sort(np.unique(line, return_index=True)[1])
-    return data, start, length, row, number, line, first[length[first] >= MIN_BYTES]
-
-
-def _describe(ids: list, texts: list[bytes]) -> pa.RecordBatch:
-    data, start, length, row, number, line, first = _joined(texts)
-    keys = np.zeros((len(line), KEYS), np.int64)
-    sketch = np.zeros(len(line), np.int64)
-    if len(line):
-        keys[first] = segment_keys(TextHashes(data), start[first], length[first]).astype(np.int64)
-        # The parity of all pairs of neighbouring bytes, in 64 bits: an edit changes four at most.
-        parity = np.uint64(1) << (_mix(data * np.uint64(257) + np.append(data[1:], np.uint64(0))) & np.uint64(63))
-        ends = np.stack([start, start + length - 1], axis=1).ravel()
-        sketch = np.bitwise_xor.reduceat(parity, ends)[::2].astype(np.int64)
-    repeated = np.ones(len(line), bool)
-    repeated[first] = False
-    columns = [pa.array([ids[i] for i in row], pa.int64()), pa.array(number, pa.int32()), pa.array(line.astype(np.int64)), pa.array(sketch)]
-    columns += [pa.array(keys[:, k], pa.int64(), mask=repeated) for k in range(KEYS)]
-    return pa.RecordBatch.from_arrays(columns, names=["doc_id", "number", "line", "sketch", *(f"k{k}" for k in range(KEYS))])
+    breaks = np.flatnonzero(data == 10)
+    start, end = np.append(0, breaks + 1), np.append(breaks, len(data))
+    long = end - start >= MIN_BYTES
+    inked = np.append(0, np.cumsum(data > 32))
+    long &= inked[end] > inked[start]
+    start, end = start[long], end[long]
+    line = np.array([xxhash.xxh64_intdigest(joined[a:b], 42) for a, b in zip(start.tolist(), end.tolist(), strict=True)], np.uint64)
+    return data, start, end - start, line, np.sort(np.unique(line, return_index=True)[1])
 
 
 def word_edits(words: int) -> int:
@@ -149,51 +110,59 @@ def _words(data: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return character[cut][~blank[cut]], ends[~blank[cut]]
 
 
-def _describe_words(_: list, texts: list[bytes]) -> pa.RecordBatch:
-    """(key, line, own) for the segments of words of long lines, and for those that they probe."""
-    data, start, length, _, _, line, first = _joined(texts)
-    begin, end = _words(data, start)
-    hashes = TextHashes(TextHashes(data).of(begin, end))
-    at = np.searchsorted(begin, start[first])
-    count = np.searchsorted(begin, start[first] + length[first]) - at
+def segment_rows(texts: list[bytes]) -> pa.RecordBatch:
+    """(key, line, own): the segments of all lines, ``own``, and those that they probe, in bytes and in words.
+
+    Only lines of MIN_BYTES or more have any, and of equal ones only the first.
+    """
+    data, start, length, line, first = _joined(texts)
     found = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, bool))]
-    allowed = np.array([word_edits(n) for n in range(count.max(initial=0) + 1)])
-    for edits in range(1, allowed[-1] + 1):
-        for shorter in range(edits + 1):
-            chosen = np.flatnonzero((count >= shorter) & (allowed[np.maximum(count - shorter, 0)] == edits))
-            for i, shift in places(edits, shorter) if len(chosen) else ():
-                key = segment_key(hashes, at[chosen], count[chosen] - shorter, i, edits + 1, shift)
-                found.append((key, line[first[chosen]], np.full(len(chosen), not shorter and not shift)))
+
+    def add(hashes: TextHashes, start: np.ndarray, length: np.ndarray, lines: np.ndarray, edits: int, shorter: int) -> None:
+        for i, shift in places(edits, shorter):
+            key = segment_key(hashes, start, length - shorter, i, edits + 1, shift)
+            found.append((key, lines, np.full(len(lines), not shorter and not shift)))
+
+    if len(first):
+        lines, hashes = line[first], TextHashes(data)
+        for shorter in range(EDITS + 1):
+            add(hashes, start[first], length[first], lines, EDITS, shorter)
+        begin, end = _words(data, start)
+        hashes = TextHashes(hashes.of(begin, end))
+        at = np.searchsorted(begin, start[first])
+        count = np.searchsorted(begin, start[first] + length[first]) - at
+        allowed = np.array([word_edits(n) for n in range(count.max() + 1)])
+        for edits in range(1, allowed[-1] + 1):
+            for shorter in range(edits + 1):
+                chosen = np.flatnonzero((count >= shorter) & (allowed[np.maximum(count - shorter, 0)] == edits))
+                if len(chosen):
+                    add(hashes, at[chosen], count[chosen], lines[chosen], edits, shorter)
     key, line, own = map(np.concatenate, zip(*found, strict=True))
     return pa.RecordBatch.from_arrays([pa.array(key.astype(np.int64)), pa.array(line.astype(np.int64)), pa.array(own)], names=["key", "line", "own"])
 
 
-def _in_slices(docs: DataFrame, describe: Callable[[list, list[bytes]], pa.RecordBatch], schema: str) -> DataFrame:
-    """What ``describe`` makes of the ids and texts of ``docs``, a few megabytes at a time."""
+def segments(docs: DataFrame) -> DataFrame:
+    """:func:`segment_rows` of the texts of ``docs``, a few megabytes at a time."""
     share_code(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts, size = [], [], 0
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids.append(doc_id)
+            texts, size = [], 0
+            for text in batch.column(0):
                 texts.append(text.as_py() or b"")
                 size += len(texts[-1])
                 if size > _SLICE:
-                    yield describe(ids, texts)
-                    ids, texts, size = [], [], 0
-            yield describe(ids, texts)
+                    yield segment_rows(texts)
+                    texts, size = [], 0
+            yield segment_rows(texts)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, schema)
+    return docs.select(F.col("text").cast("binary")).mapInArrow(run, "key long, line long, own boolean")
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """(doc_id, number, line, sketch, k0, k1, ...) of every line that is not blank.
-
-    ``line`` is Spark's hash of its text. Only lines of MIN_BYTES or more have keys, and of
-    equal ones that are read together only the first.
-    """
-    return _in_slices(docs, _describe, "doc_id long, number int, line long, sketch long, " + ", ".join(f"k{k} long" for k in range(KEYS)))
+    """(doc_id, number, line) of every line that is not blank; ``line`` is Spark's hash of its text."""
+    lines = docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("number", "text"))
+    return lines.where(F.col("text").rlike(r"[^\x00-\x20]")).select("doc_id", "number", F.xxhash64("text").alias("line"))
 
 
 def within(a: bytes | list[bytes], b: bytes | list[bytes], edits: int = EDITS) -> bool:
@@ -228,38 +197,79 @@ def alike(a: bytes, b: bytes) -> bool:
     return edits > 0 and within(a, b, edits)
 
 
-def _share_words(docs: DataFrame) -> DataFrame:
-    """(a, b) for pairs of different lines that share a segment of words."""
-    keyed = _in_slices(docs, _describe_words, "key long, line long, own boolean").groupBy("key").agg(
-        F.collect_set("line").alias("lines"), F.collect_set(F.when(F.col("own"), F.col("line"))).alias("own"))
-    met = keyed.where((F.size("lines") > 1) & (F.size("own") > 0)).select("lines", F.explode("own").alias("b"))
-    met = met.select(F.explode("lines").alias("line"), "b").where("line != b")
-    return met.select(F.least("line", "b").alias("a"), F.greatest("line", "b").alias("b"))
+def shared_segments(docs: DataFrame) -> DataFrame:
+    """(key, line, own) for every segment that one line has and another has or probes."""
+    whole = Window.partitionBy("key")
+    has = F.max("own").over(whole).alias("has")
+    found = segments(docs).select("*", F.min("line").over(whole).alias("low"), F.max("line").over(whole).alias("high"), has)
+    return store(found.where("low != high and has").select("key", "line", "own").distinct(), "line-segments")
+
+
+def sketch(line: bytes) -> tuple[int, int, int]:
+    """The parity of all pairs of neighbouring bytes, and of all words, in 64 bits each, and how many bits of the latter may differ.
+
+    One edit changes four pairs at most, and one changed word two words: lines whose parities
+    differ more are not alike.
+    """
+    data = np.frombuffer(line, np.uint8).astype(np.uint64)
+    pairs = _mix(data[:-1] * np.uint64(257) + data[1:]) & np.uint64(63)
+    words = WORD.findall(line)
+    found = np.array([xxhash.xxh64_intdigest(w) & 63 for w in words], np.uint64)
+    parity = lambda bits: int(np.bitwise_xor.reduce(np.uint64(1) << bits, initial=np.uint64(0)).astype(np.int64))
+    return parity(pairs), parity(found), 2 * word_edits(len(words))
 
 
-def links(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """(a, b) for all pairs of different lines of MIN_BYTES or more that are alike, each pair once."""
-    names = [f"k{k}" for k in range(KEYS)]
-    distinct = lines.where("k0 is not null").groupBy("line").agg(F.first("sketch").alias("sketch"), *[F.first(k).alias(k) for k in names])
-    keyed = distinct.select("line", "sketch", F.posexplode(F.array(*names)).alias("place", "key"))
-    indexed = keyed.where(F.col("place") <= EDITS).select("key", F.col("line").alias("b"), F.col("sketch").alias("other"))
-    near = (F.col("line") != F.col("b")) & (F.bit_count(F.col("sketch").bitwiseXOR(F.col("other"))) <= 4 * EDITS)
-    met = keyed.join(indexed, "key").where(near).select(F.least("line", "b").alias("a"), F.greatest("line", "b").alias("b"))
-    pairs = store(met.union(_share_words(docs)).distinct(), "line-pairs")
+def texts_of(docs: DataFrame, shared: DataFrame) -> DataFrame:
+    """(line, text, pairs, words, bits) of every line in ``shared``, once; see :func:`sketch`."""
+    @F.pandas_udf("pairs long, words long, bits int")
+    def sketched(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([sketch(t) for t in texts], columns=["pairs", "words", "bits"])
 
-    wanted = store(pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct(), "line-ids")
+    wanted = store(shared.select("line").distinct(), "line-ids")
     if wanted.count() <= BROADCAST_LINES:
         wanted = F.broadcast(wanted)
     texts = docs.select(F.explode(F.split("text", "\n")).alias("text")).where(F.octet_length("text") >= MIN_BYTES)
     texts = texts.select(F.xxhash64("text").alias("line"), F.col("text").cast("binary").alias("text")).join(wanted, "line")
-    texts = store(texts.groupBy("line").agg(F.first("text").alias("text")), "line-texts")
+    texts = texts.groupBy("line").agg(F.first("text").alias("text"))
+    return store(texts.select("line", "text", sketched("text").alias("s")).select("line", "text", "s.*"), "line-texts")
+
 
+def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) of lines that are alike."""
     @F.pandas_udf("boolean")
     def close(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([alike(x, y) for x, y in zip(a, b, strict=True)], dtype=bool)
 
+    texts = texts.select("line", "text")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return both.where(close("text_a", "text_b")).select("a", "b")
+    return store(both.where(close("text_a", "text_b")).select("a", "b"), "line-links")
+
+
+def classes(docs: DataFrame) -> DataFrame:
+    """(line, class) of all lines that are alike another one, directly or through others.
+
+    The lines that share a segment are first compared with one of them, the one that shares most
+    segments overall: for many variants of one line, that is mostly the original. Only lines that are still
+    in different classes after this are compared with each other.
+    """
+    shared = shared_segments(docs)
+    texts = texts_of(docs, shared)
+    weight = shared.groupBy("line").agg(F.count("*").alias("weight"))
+    central = shared.join(weight, "line").groupBy("key").agg(F.max(F.struct("weight", "line")).alias("most")).select("key", "most.line")
+    pair = (F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b"))
+    met = shared.join(central.toDF("key", "other"), "key").where("line != other").select(*pair).distinct()
+    links = confirmed(met, texts)
+
+    placed = shared.join(components(links).toDF("line", "class"), "line", "left").select("key", "line", "own", F.coalesce("class", "line").alias("class"))
+    placed = store(placed, "line-segments")
+    mixed = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high").select("key")
+    apart = store(placed.join(mixed, "key").join(texts.drop("text"), "line"), "line-segments")
+    other = apart.where("own").select("key", *[F.col(c).alias(f"other_{c}") for c in ("line", "class", "pairs", "words", "bits")])
+    differ = lambda c: F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}")))
+    near = (differ("pairs") <= 4 * EDITS) | (differ("words") <= F.least("bits", "other_bits"))
+    rest = apart.join(other.withColumnRenamed("other_line", "other"), "key").where((F.col("class") != F.col("other_class")) & near)
+    rest = rest.select(*pair).distinct().join(met, ["a", "b"], "left_anti")
+    return components(links.union(confirmed(rest, texts))).toDF("line", "class")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -269,10 +279,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     not count. The first line of a class stays, by document id and place; ``removed`` has the numbers of the others, from 0.
     Null texts have no lines; rows that repeat a document id count as one document.
     """
-    lines = store(lines_of(docs.where("doc_id is not null")), "lines")
-    near = components(links(docs, lines)).toDF("line", "class")
-    classed = lines.select("doc_id", "number", "line").join(near, "line", "left")
-    classed = classed.select("doc_id", "number", F.coalesce("class", "line").alias("class"))
+    docs = docs.where("doc_id is not null")
+    classed = lines_of(docs).join(classes(docs), "line", "left").select("doc_id", "number", F.coalesce("class", "line").alias("class"))
+    classed = store(classed, "lines")
     place = F.struct("doc_id", "number")
     first = classed.groupBy("class").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("class", "first")
     gone = F.when(place != F.col("first"), F.col("number"))
@@ -286,8 +295,17 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     All other columns, rows and lines stay as they are. A document that loses all its lines
     but blank ones is left out; null and empty texts stay.
     """
-    removed = repeated_lines(docs).where(F.size("removed") > 0).select(F.col("doc_id").alias("_doc"), "removed")
-    joined = docs.join(removed, F.col("doc_id") == F.col("_doc"), "left")
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("removed", i))
-    text = F.when(F.col("removed").isNull(), F.col("text")).when(F.exists(kept, lambda line: line.rlike(r"[^\x00-\x20]")), F.array_join(kept, "\n"))
-    return joined.withColumn("text", text).where("removed is null or text is not null").select(*docs.columns)
+    @F.pandas_udf("string")
+    def without(texts: pd.Series, gone: pd.Series) -> pd.Series:
+        kept = []
+        for text, numbers in zip(texts, gone, strict=True):
+            out = set(numbers)
+            rest = [line for i, line in enumerate(text.split("\n")) if i not in out]
+            kept.append("\n".join(rest) if any(ord(c) > 32 for line in rest for c in line) else None)
+        return pd.Series(kept, dtype=object)
+
+    removed = repeated_lines(docs).where(F.size("removed") > 0).select("doc_id", F.col("removed").alias("gone"))
+    whole = docs.select(F.col("doc_id").cast("long"), F.struct(*docs.columns).alias("doc")).join(removed, "doc_id", "left")
+    text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(without("doc.text", F.coalesce("gone", F.array().cast("array<int>"))))
+    kept = whole.withColumn("text", text).where("gone is null or text is not null")
+    return kept.select(*[F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])

@@ -177,7 +177,17 @@ def _distance(a, b):
     return row[-1]
 
 
-def test_line_links_are_complete(spark):
+def _classes(lines, near):
+    """The smallest line that each line is linked with, for lines that are near another."""
+    least = {line: line for line in lines}
+    pairs = [p for p in itertools.combinations(lines, 2) if near(*p)]
+    for _ in lines:
+        for a, b in pairs:
+            least[a] = least[b] = min(least[a], least[b])
+    return {line: least[line] for pair in pairs for line in pair}
+
+
+def test_line_classes_are_complete(spark):
     rng = random.Random(7)
 
     def edited(text):
@@ -189,10 +199,10 @@ def test_line_links_are_complete(spark):
 
     lines = {edited(base) for base in [prose(rng, 9) for _ in range(25)] for _ in range(6)} | {"short"}
     docs = documents(spark, ["\n".join(rng.sample(sorted(lines), 4)) for _ in range(150)])
-    got = {(r.a, r.b) for r in line_dedup.links(docs, line_dedup.lines_of(docs)).collect()}
+    got = {r.line: r[1] for r in line_dedup.classes(docs).collect()}
     seen = docs.select(F.explode(F.split("text", "\n")).alias("t")).where("octet_length(t) >= 24").distinct()
     known = {r.h: r.t.encode() for r in seen.select(F.xxhash64("t").alias("h"), "t").collect()}
-    assert got == {(min(p), max(p)) for p in itertools.combinations(known, 2) if _distance(known[p[0]], known[p[1]]) <= 2}
+    assert got == _classes(known, lambda a, b: _distance(known[a], known[b]) <= 2)
 
 
 def test_long_lines_may_differ_in_words(spark):
@@ -207,14 +217,14 @@ def test_long_lines_may_differ_in_words(spark):
 
     lines = sorted({reworded(prose(rng, n).split()) for n in (9, 11, 38, 41, 92, 165) for _ in range(25)})
     docs = documents(spark, ["\n".join(lines[i : i + 3]) for i in range(0, len(lines), 3)])
-    got = {(r.a, r.b) for r in line_dedup.links(docs, line_dedup.lines_of(docs)).collect()}
+    got = {r.line: r[1] for r in line_dedup.classes(docs).collect()}
     seen = docs.select(F.explode(F.split("text", "\n")).alias("t")).distinct()
     known = {r.h: r.t for r in seen.select(F.xxhash64("t").alias("h"), "t").collect()}
     words = {h: re.findall("[日本]|[^ 日本]+", t) for h, t in known.items()}
     allowed = lambda a, b: int((min(len(words[a]), len(words[b])) / 10) ** 0.5)
     near = lambda a, b: _distance(words[a], words[b]) <= allowed(a, b) or (
         abs(len(known[a]) - len(known[b])) <= 2 and _distance(known[a].encode(), known[b].encode()) <= 2)
-    assert got == {(min(p), max(p)) for p in itertools.combinations(known, 2) if near(*p)}
+    assert got == _classes(known, near)
 
 
 def test_short_lines_repeat_exactly(spark):
@@ -224,6 +234,14 @@ def test_short_lines_repeat_exactly(spark):
     assert [r.doc_id for r in line_dedup.remove_repeated_lines(docs).orderBy("doc_id").collect()] == [0, 1, 2]
 
 
+def test_repeats_in_long_texts_and_clashing_names(spark):
+    long = "\n".join(f"line {i % 5000} of a text that repeats itself" for i in range(40_000))
+    docs = spark.createDataFrame([(1, long, 5, "x"), (2, "own words", 6, None)], "doc_id long, text string, removed int, gone string")
+    kept = line_dedup.remove_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [(r.removed, r.gone) for r in kept] == [(5, "x"), (6, None)] and kept[1].text == "own words"
+    assert 0 < len(kept[0].text.split("\n")) < 5000
+
+
 def test_first_line_of_a_class_stays(spark):
     same = "this very line is repeated in many documents"
     docs = documents(spark, [f"{same}\nfirst own line", f"own\n{same}.", same, None])
