@@ -14,6 +14,7 @@ import re
 import struct
 import unicodedata
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
 import numpy as np
@@ -30,6 +31,8 @@ _PLAIN_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z\xc0-ɀ]+|[0-9]|[^\t-\r
 _FULL_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\p{White_Space}\p{L}\p{N}]+")
 #: Words remembered in a worker; beyond this, the oldest go.
 REMEMBERED_WORDS = 600_000
+#: Longer words hardly ever return.
+LONGEST_REMEMBERED = 100
 
 
 def byte_characters() -> dict[int, str]:
@@ -66,18 +69,26 @@ class WordEncoder:
         return [word[a:b] for a, b in pairwise(cuts)]
 
     def merge(self, symbols: list[str]) -> list[str]:
-        """Join the neighbours of the lowest rank, leftmost first, until none can be joined."""
-        rank, never = self.ranks.get, len(self.ranks)
-        order = [rank(pair, never) for pair in pairwise(symbols)]
-        while order and (best := min(order)) < never:
-            i = order.index(best)
-            joined = symbols[i] = symbols[i] + symbols.pop(i + 1)
-            del order[i]
-            if i:
-                order[i - 1] = rank((symbols[i - 1], joined), never)
-            if i < len(order):
-                order[i] = rank((joined, symbols[i + 1]), never)
-        return symbols
+        """Join the neighbours of the lowest rank, leftmost first, until none can be joined.
+
+        Pairs wait in a heap. One that is no longer there when its turn comes is passed over.
+        """
+        rank, end = self.ranks.get, len(symbols)
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        waiting = [(r, i, pair) for i, pair in enumerate(pairwise(symbols)) if (r := rank(pair)) is not None]
+        heapify(waiting)
+        while waiting:
+            _, i, pair = heappop(waiting)
+            j = after[i]
+            if j == end or (symbols[i], symbols[j]) != pair:
+                continue
+            symbols[i], symbols[j], after[i] = symbols[i] + symbols[j], "", after[j]
+            if after[i] < end:
+                before[after[i]] = i
+            for k in (before[i], i):
+                if k >= 0 and after[k] < end and (r := rank(pair := (symbols[k], symbols[after[k]]))) is not None:
+                    heappush(waiting, (r, k, pair))
+        return [s for s in symbols if s]
 
     def encode_word(self, word: str) -> bytes:
         """The ids of one word, as little-endian unsigned 32-bit integers."""
@@ -105,9 +116,13 @@ class WordEncoder:
                 out.append(np.array([self.specials[piece]], "<u4").tobytes())
                 continue
             words, known = self.words(piece), self.known
-            for word in set(words).difference(known):
+            new = set(words).difference(known)
+            for word in new:
                 known[word] = self.encode_word(word)
             out += map(known.__getitem__, words)
+            for word in new:
+                if len(word) > LONGEST_REMEMBERED:
+                    del known[word]
             if len(known) > REMEMBERED_WORDS:
                 self.known = dict(list(known.items())[len(known) // 2 :])
         return b"".join(out)

@@ -13,6 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ FAMILIES = {
     "uralic": ("et", "fi", "hu"),
 }
 WIDTH = 1 << 13
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _BREAKS = re.compile(r"[\W\d_]+")
 
 

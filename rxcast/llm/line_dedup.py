@@ -299,6 +299,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     def without(texts: pd.Series, gone: pd.Series) -> pd.Series:
         kept = []
         for text, numbers in zip(texts, gone, strict=True):
+            if numbers is None:
+                kept.append(text)
+                continue
             out = set(numbers)
             rest = [line for i, line in enumerate(text.split("\n")) if i not in out]
             kept.append("\n".join(rest) if any(ord(c) > 32 for line in rest for c in line) else None)
@@ -306,6 +309,5 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
     removed = repeated_lines(docs).where(F.size("removed") > 0).select("doc_id", F.col("removed").alias("gone"))
     whole = docs.select(F.col("doc_id").cast("long"), F.struct(*docs.columns).alias("doc")).join(removed, "doc_id", "left")
-    text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(without("doc.text", F.coalesce("gone", F.array().cast("array<int>"))))
-    kept = whole.withColumn("text", text).where("gone is null or text is not null")
+    kept = whole.withColumn("text", without("doc.text", "gone")).where("gone is null or text is not null")
     return kept.select(*[F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])

@@ -10,7 +10,9 @@ trained on the resulting probabilities decides which candidates are added.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -57,11 +59,17 @@ def _emails(text: str):
         at = text.find("@", max(at + 1, done))
 
 
+def is_octet(digits: str) -> bool:
+    """Whether a number of any length, leading zeros included, is at most 255."""
+    digits = digits.lstrip("0")
+    return len(digits) <= 3 and int(digits or 0) <= 255
+
+
 def exact_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of every exact match, in order."""
     found = [(a, 0, b) for a, b in _emails(text)]
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(map(is_octet, m[0].split("."))):
             found.append((m.start(), 1, m.end()))
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 14 and 14 <= len(digits := _NOT_DIGIT.sub("", m[0])) <= 19 and luhn(digits):
@@ -85,13 +93,14 @@ def candidates(text: str, exact: list[tuple[int, int, int]]) -> list[tuple[int,
         if kind is not None:
             found.append((m.start(), kind, m.end()))
     out, known = [], set(exact)
+    starts, furthest = [a for a, _, _ in exact], list(accumulate((b for _, _, b in exact), max))
     for start, kind, end in found:
         is_exact = (start, kind, end) in known
-        if not is_exact and any(a < end and start < b for a, _, b in exact):
+        if not is_exact and (before := bisect_left(starts, end)) and furthest[before - 1] > start:
             continue
         value, before = text[start:end], text[max(0, start - 40) : start]
         digits = _NOT_DIGIT.sub("", value)
-        valid = (value.count("@") == 1, all(int(p or 256) <= 255 for p in re.split(r"\D+", value)) if kind == 1 else False, luhn(digits) if digits else False, 10 <= len(digits) <= 15)[kind]
+        valid = (value.count("@") == 1, all(p and is_octet(p) for p in re.split(r"\D+", value)) if kind == 1 else False, luhn(digits) if digits else False, 10 <= len(digits) <= 15)[kind]
         listed = (value.rpartition(".")[2].lower() in _TOP_DOMAINS, not digits.startswith(("0", "127", "10")), digits.startswith(_ISSUERS), value.startswith(("+", "(", "00")))[kind]
         apart = not re.search(r"[0-9=/:_#*$%&|<>]\s?$", before) and not re.match(r"\s?[0-9=/_#*$%&|<>]", text[end : end + 2])
         votes = (is_exact, valid, listed, bool(_CUES.search(before)), apart)

@@ -235,11 +235,11 @@ def test_short_lines_repeat_exactly(spark):
 
 
 def test_repeats_in_long_texts_and_clashing_names(spark):
-    long = "\n".join(f"line {i % 5000} of a text that repeats itself" for i in range(40_000))
+    long = "\n".join(f"{i % 50} lines of a text that repeats itself" for i in range(40_000))
     docs = spark.createDataFrame([(1, long, 5, "x"), (2, "own words", 6, None)], "doc_id long, text string, removed int, gone string")
     kept = line_dedup.remove_repeated_lines(docs).orderBy("doc_id").collect()
     assert [(r.removed, r.gone) for r in kept] == [(5, "x"), (6, None)] and kept[1].text == "own words"
-    assert 0 < len(kept[0].text.split("\n")) < 5000
+    assert kept[0].text == "0 lines of a text that repeats itself"
 
 
 def test_first_line_of_a_class_stays(spark):
@@ -331,3 +331,24 @@ def test_pipeline_stages_keep_their_promises(spark, sf001):
     out = corpus_pipeline.run(spark, sf001)
     assert out.columns == ["doc_id", "n_tokens", "ids", "decoded"]
     assert 500 < out.count() == out.select("doc_id").distinct().count() < 1000
+
+
+def test_very_long_words_and_numbers(spark):
+    """Made-up texts of one megabyte or with very long numbers; each takes seconds at most."""
+    rng = random.Random(4)
+    encoder = bpe.encoder(queries.vocabulary())
+    library = Tokenizer.from_str(queries.vocabulary())
+    for text in ["".join(rng.choices("acgt", k=300_000)), "".join(rng.choices("etaoinsh", k=100_000)), "a" * 99_999, "é0" * 5000]:
+        ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
+        assert ids == library.encode(text, add_special_tokens=False).ids
+    zeros = "0" * 6000
+    assert pii.exact_spans(f"at {zeros}10.0.0.1 now")[0] == (3, 1, 3 + 6000 + 8)
+    log = "\n".join(f"10.0.{i % 256}.7 +1 555 010 {i % 10000:04d} a{i}@example.org" for i in range(20_000))
+    assert len(pii.candidates(log, pii.exact_spans(log))) >= 60_000
+
+
+def test_only_letters_have_a_language(spark):
+    docs = documents(spark, ["der hund und die katze", "the dog and the cat", "½ ² ①", "12 %", None])
+    docs = docs.selectExpr("doc_id", "text", "if(doc_id = 0, 'de', if(doc_id = 1, 'en', null)) as lang")
+    got = {r.doc_id: r.lang_pred for r in learn_and_identify(docs, F.lit(True)).collect()}
+    assert got == {0: "de", 1: "en", 2: "und", 3: "und", 4: "und"}
