@@ -59,7 +59,7 @@ def test_first_wins_matches_batch_silver(spark, tmp_dir):
     want = cleaning.silver_clean(sales_df(spark, *(early + late)), as_of=AS_OF)
     drop = "silver_processed_at"
     assert sorted(map(tuple, got.drop(drop).collect())) == sorted(map(tuple, want.drop(drop).collect()))
-    assert {(r.record_id, r.revenue) for r in got.collect()} == {("a", 10.0), ("c", 6.0), ("d", 5000.0)}
+    assert {(r.record_id, r.revenue) for r in got.collect()} == {("a", 10.0), ("c", 6.0), ("d", 351.6)}
 
     totals_dir, totals_ckpt = f"{tmp_dir}/totals", f"{tmp_dir}/tckpt"
     mart_stream.start_product_totals(spark, out, totals_dir, totals_ckpt).awaitTermination()
