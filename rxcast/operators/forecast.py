@@ -297,6 +297,18 @@ class AdditiveModel:
         half = np.quantile(np.abs(off), 0.95, axis=0)
         return est * self.scale, (est - half) * self.scale, (est + half) * self.scale
 
+    def components(self, days: np.ndarray):
+        """(trend, lower, upper, season) at ``days``: trend and season add up to the estimate.
+
+        The bounds hold for the trend if its slope may change again; up to the end of the history
+        both equal the trend.
+        """
+        X, split = self._features(days), 2 + len(self.cps)
+        trend, season = X[:, :split] @ self.beta[:split], X[:, split:] @ self.beta[split:]
+        off = self._future_bends((days - self.t0) / self.span, np.random.default_rng(self.seed))
+        half = np.quantile(np.abs(off), 0.95, axis=0)
+        return trend * self.scale, (trend - half) * self.scale, (trend + half) * self.scale, season * self.scale
+
 
 def spread(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hash-partition series rows by key over the cluster's cores.
@@ -371,6 +383,32 @@ def additive_forecast(series: DataFrame, keys: Sequence[str] = ("product",), per
     return format_forecast(fitted, keys)
 
 
+def forecast_components(series: DataFrame, keys: Sequence[str] = ("product",), periods: int = PERIODS,
+                        model: AdditiveModel | None = None, least: int = 2) -> DataFrame:
+    """The forecast of :func:`additive_forecast` as trend, with its 95% interval, and yearly season.
+
+    Same rows and dates; series of fewer than ``least`` points have null components.
+    """
+    keys, parts = list(keys), ["trend", "trend_lower", "trend_upper", "season"]
+    out_schema = T.StructType([T.StructField("date", T.DateType())] + [T.StructField(c, T.DoubleType()) for c in parts]
+                              + [f for f in series.schema.fields if f.name in keys])
+    proto = model or AdditiveModel()
+
+    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ds")
+        months = list(pd.to_datetime(pdf["ds"]).dt.date)
+        dates = pd.Series(months + _month_starts_after(months[-1], periods))
+        out = pd.DataFrame({"date": dates} | {c: np.nan for c in parts})
+        if len(pdf) >= least:
+            fitted = proto.fit(_day_numbers(pdf["ds"]), pdf["y"].to_numpy(dtype=float))
+            out[parts] = np.column_stack(fitted.components(_day_numbers(dates)))
+        return out.assign(**{k: pdf[k].iloc[0] for k in keys})
+
+    ship_code_to_workers()
+    fitted = spread(series.select(*keys, "ds", "y"), keys).groupBy(*keys).applyInPandas(per_series, out_schema)
+    return fitted.select("date", *[F.bround(c, 2).alias(c) for c in parts], *keys)
+
+
 def backtest(series: DataFrame, keys: Sequence[str] = ("product",), holdout: int = 6,
              min_points: int = 8, model: AdditiveModel | None = None) -> DataFrame:
     """Hold out each series' last ``holdout`` points, refit on the rest and score the holdout."""

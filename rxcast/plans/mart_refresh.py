@@ -10,6 +10,7 @@ Of old sales, only the ids are read again.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,36 +26,37 @@ KEYS = marts.PRODUCT_KEYS
 MONTH, SERIES = ["sale_year", "sale_month"], ["product", "subject_area"]
 MEASURES = [c for c in schemas.PRODUCT_MART_SCHEMA.fieldNames() if c not in KEYS]
 
-SUMS = T.StructType([f for f in schemas.PRODUCT_MART_SCHEMA.fields if f.name in KEYS] + [
+SUMMED = [
     T.StructField("money", T.DecimalType(38, 4)), T.StructField("units", T.LongType()), T.StructField("rows", T.LongType()),
-    T.StructField("price_cents", T.DecimalType(38, 0)), T.StructField("prices", T.LongType())])
+    T.StructField("price_cents", T.DecimalType(38, 0)), T.StructField("prices", T.LongType())]
+SUMS = T.StructType([f for f in schemas.PRODUCT_MART_SCHEMA.fields if f.name in KEYS] + SUMMED)
 CHANGES = T.StructType(schemas.PRODUCT_MART_SCHEMA.fields + [
     T.StructField("change", T.StringType()), T.StructField("old_total_revenue", T.DoubleType()),
     T.StructField("old_revenue_rank", T.IntegerType())])
 
 
-def mart_sums(silver: DataFrame) -> DataFrame:
+def mart_sums(silver: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Exact sums per mart row; those of separate deliveries can be added up."""
     cents = F.round(F.col("avg_unit_price") * 100).try_cast("decimal(28,0)")
-    return _typed(silver.groupBy(*KEYS).agg(
+    return _typed(silver.groupBy(*keys).agg(
         F.sum(exact_money("revenue")).alias("money"), F.sum("units_sold").alias("units"), F.count(F.lit(1)).alias("rows"),
-        F.sum(cents).alias("price_cents"), F.count(cents).alias("prices")))
+        F.sum(cents).alias("price_cents"), F.count(cents).alias("prices")), keys)
 
 
-def _typed(sums: DataFrame) -> DataFrame:
-    return sums.select(*[F.col(f.name).cast(f.dataType) for f in SUMS.fields])
+def _typed(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return sums.select(*keys, *[F.col(f.name).cast(f.dataType) for f in SUMMED])
 
 
-def added(sums: DataFrame, more: DataFrame) -> DataFrame:
+def added(sums: DataFrame, more: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """The sums of both tables, by mart row."""
-    both = sums.unionByName(more).groupBy(*KEYS)
-    return _typed(both.agg(*[F.sum(f.name).alias(f.name) for f in SUMS.fields if f.name not in KEYS]))
+    both = sums.unionByName(more).groupBy(*keys)
+    return _typed(both.agg(*[F.sum(f.name).alias(f.name) for f in SUMMED]), keys)
 
 
-def mart_rows(sums: DataFrame) -> DataFrame:
-    """The product mart's measures from its sums, without rank and change."""
+def mart_rows(sums: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """A mart's measures from its sums, without rank and change."""
     price = quotient_half_up(F.col("price_cents"), F.col("prices").cast("decimal(38,0)") * 100, 2)
-    return sums.select(*KEYS, F.round("money", 2).cast("double").alias("total_revenue"), F.col("units").alias("total_units"),
+    return sums.select(*keys, F.round("money", 2).cast("double").alias("total_revenue"), F.col("units").alias("total_units"),
                        F.col("rows").alias("record_count"), price.alias("avg_unit_price"))
 
 
@@ -101,7 +103,7 @@ def refresh_product_mart(spark: SparkSession, deliveries: DataFrame, base: str,
     :func:`read_product_mart`.
     """
     base = base.rstrip("/")
-    published, before = read_product_mart(spark, base), _part(spark, base, "sums", SUMS)
+    published, before = read_product_mart(spark, base), current_part(spark, base, "sums", SUMS)
     known = records_so_far(spark, base)
 
     def write(folder: str) -> None:
@@ -121,9 +123,10 @@ def refresh_product_mart(spark: SparkSession, deliveries: DataFrame, base: str,
 
 def read_product_mart(spark: SparkSession, base: str) -> DataFrame:
     """The mart as of the last complete refresh of ``base``; no rows before the first."""
-    return _part(spark, base, "mart", schemas.PRODUCT_MART_SCHEMA)
+    return current_part(spark, base, "mart", schemas.PRODUCT_MART_SCHEMA)
 
 
-def _part(spark: SparkSession, base: str, name: str, schema: T.StructType) -> DataFrame:
+def current_part(spark: SparkSession, base: str, name: str, schema: T.StructType) -> DataFrame:
+    """The table ``name`` in the last complete version of ``base``; no rows before the first."""
     folder = versions.current(spark, base)
     return spark.read.schema(schema).parquet(f"{folder}/{name}") if folder else spark.createDataFrame([], schema)

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxcast import schemas
-from rxcast.operators import cleaning, forecast, history, marts, reconcile, recovery, reports, synthetic
-from rxcast.plans import jobs, mart_refresh
+from rxcast.operators import cleaning, explain, forecast, history, marts, product_names, reconcile, recovery, reports, synthetic
+from rxcast.plans import catch_up, jobs, mart_refresh
 from rxcast.session import read_table, work_dir
 from rxcast.sources import csv_files, feed_csv
 from rxcast.sources.layers import read_layer, write_layer
@@ -332,3 +332,40 @@ def generated_sales_run(spark: SparkSession, base_dir: str) -> DataFrame:
     n = max(sales(spark, base_dir).count(), 100_000)
     return jobs.generated_run(spark, catalog(spark, base_dir), domains(spark, base_dir), work_dir(spark, "generated_sales_run"),
                               n=n, seed=42, as_of=AS_OF, at=RUN_AT)
+
+
+def revenue_change_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each product's and region's change from 2023 to 2024 came from units, how much from price."""
+    return explain.revenue_change_drivers(silver(spark, base_dir))
+
+
+def unfinished_month_estimates(spark: SparkSession, base_dir: str, report_at: _dt.date = _dt.date(2025, 1, 1)) -> DataFrame:
+    """What every month's revenue will come to once late sales are in, as seen at the start of a month."""
+    start = F.lit(f"{report_at} 00:00:00 UTC").cast("timestamp")
+    last_day = report_at - _dt.timedelta(days=1)
+    received = sales(spark, base_dir).where(F.col("received_at") < start)
+    return explain.unfinished_month_estimates(cleaning.silver_clean(received, as_of=last_day, at=RUN_AT), last_day.isoformat())
+
+
+def product_name_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The catalog product of every delivered product text; silver is also written with catalog names."""
+    base = work_dir(spark, "product_name_matches")
+    bronze = feed_csv.bronze_rows(feed_lines(spark, base_dir), RUN_AT)
+    rows = cleaning.silver_clean(bronze, as_of=AS_OF, at=RUN_AT, order_by=["source_file", "_line_no"]).drop("_line_no")
+    write_layer(rows, f"{base}/silver", schemas.SILVER_PARTITIONS)
+    delivered = read_layer(spark, f"{base}/silver", schemas.SILVER_FROM_BRONZE_SCHEMA, schemas.SILVER_PARTITIONS)
+    matches = product_names.match_products(delivered, catalog(spark, base_dir))
+    write_layer(product_names.with_catalog_names(delivered, matches), f"{base}/silver_by_catalog", schemas.SILVER_PARTITIONS)
+    return product_names.product_name_matches(delivered, matches)
+
+
+def forecast_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every product's revenue forecast split into long-run trend and yearly season."""
+    return forecast.forecast_components(product_monthly_series(spark, base_dir))
+
+
+def catch_up_run(spark: SparkSession, base_dir: str, first_new: str = "upload_20240701") -> DataFrame:
+    """What the files from ``first_new`` on add to every layer that the earlier files built."""
+    lines, path = feed_lines(spark, base_dir), work_dir(spark, "catch_up_run")
+    catch_up.catch_up_run(spark, lines.where(F.col("file_name") < first_new), path, as_of=AS_OF, at=RUN_AT)
+    return catch_up.catch_up_run(spark, lines, path, as_of=AS_OF, at=RUN_AT)
