@@ -15,6 +15,7 @@ import math
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -37,6 +38,9 @@ WORD = re.compile(rb"[\xe0-\xff][\x80-\xbf]*|[^\x00-\x20\xe0-\xff]+")
 BROADCAST_LINES = 4_000_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SLICE = 1 << 21
+#: Bytes of text whose segments meet in one bucket.
+BUCKET_TEXT = 16 << 20
+_OWN = np.uint64(1)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -58,22 +62,24 @@ class TextHashes:
         return _mix((self.sums[end] - self.sums[start]) * self.back[start] + (end - start).astype(np.uint64))
 
 
-def _segment(length: np.ndarray, i: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
+def _segment(length: np.ndarray, i: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """Start and size of segment ``i`` of lines of these lengths; longer segments come last."""
     size, longer = length // parts, length % parts
     return i * size + np.maximum(0, i - (parts - longer)), size + (i >= parts - longer)
 
 
-def segment_key(hashes: TextHashes, start: np.ndarray, indexed: np.ndarray, i: int, parts: int, shift: int = 0) -> np.ndarray:
+def segment_key(hashes: TextHashes, start: np.ndarray, indexed: np.ndarray, i: np.ndarray, parts: int, shift: np.ndarray) -> np.ndarray:
     """The key of segment ``i`` of lines of ``indexed`` length, read ``shift`` places further on."""
     at, size = _segment(indexed, i, parts)
     at = start + at + shift
     return _mix(hashes.of(at, at + size) ^ _mix((indexed * parts + i).astype(np.uint64)))
 
 
-def places(edits: int, shorter: int) -> list[tuple[int, int]]:
-    """(segment, shift) wherever a line that is ``shorter`` by so much can share a segment."""
-    return [(i, shift) for i in range(edits + 1) for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1)]
+@lru_cache(maxsize=4096)
+def places(edits: int, shorter: int) -> np.ndarray:
+    """Segments, and shifts, wherever a line that is ``shorter`` by so much can share a segment."""
+    return np.array([(i, shift) for i in range(edits + 1)
+                     for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1)]).T
 
 
 def _joined(texts: list[bytes]) -> tuple[np.ndarray, ...]:
@@ -110,18 +116,18 @@ def _words(data: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return character[cut][~blank[cut]], ends[~blank[cut]]
 
 
-def segment_rows(texts: list[bytes]) -> pa.RecordBatch:
-    """(key, line, own): the segments of all lines, ``own``, and those that they probe, in bytes and in words.
+def segment_entries(texts: list[bytes]) -> np.ndarray:
+    """(key, line) of the segments that all lines have or probe, in bytes and in words.
 
-    Only lines of MIN_BYTES or more have any, and of equal ones only the first.
+    The last bit of a key says whether the line has the segment itself. Only lines of MIN_BYTES or more have any, and of equal ones only the first.
     """
     data, start, length, line, first = _joined(texts)
     found = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, bool))]
 
     def add(hashes: TextHashes, start: np.ndarray, length: np.ndarray, lines: np.ndarray, edits: int, shorter: int) -> None:
-        for i, shift in places(edits, shorter):
-            key = segment_key(hashes, start, length - shorter, i, edits + 1, shift)
-            found.append((key, lines, np.full(len(lines), not shorter and not shift)))
+        i, shift = places(edits, shorter)
+        key = segment_key(hashes, start, length - shorter, i[:, None], edits + 1, shift[:, None])
+        found.append((key.ravel(), np.tile(lines, len(i)), np.repeat((shift == 0) & (shorter == 0), len(lines))))
 
     if len(first):
         lines, hashes = line[first], TextHashes(data)
@@ -138,25 +144,85 @@ def segment_rows(texts: list[bytes]) -> pa.RecordBatch:
                 if len(chosen):
                     add(hashes, at[chosen], count[chosen], lines[chosen], edits, shorter)
     key, line, own = map(np.concatenate, zip(*found, strict=True))
-    return pa.RecordBatch.from_arrays([pa.array(key.astype(np.int64)), pa.array(line.astype(np.int64)), pa.array(own)], names=["key", "line", "own"])
+    return np.stack([key & ~_OWN | own, line], axis=1)
+
+
+def by_bucket(entries: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """The entries packed into one binary value per bucket of keys."""
+    bucket = (entries[:, 0] >> _OWN) % np.uint64(buckets)
+    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
+    entries, bucket = entries[order], bucket[order]
+    start = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])[: len(bucket)])
+    packed = [part.tobytes() for part in np.split(entries, start[1:])] if len(start) else []
+    return pa.RecordBatch.from_arrays([pa.array(bucket[start].astype(np.int64)), pa.array(packed, pa.binary())], names=["bucket", "entries"])
+
+
+class MetKeys:
+    """Passes on the entries whose key several lines have or probe, as they come in.
+
+    Of a key that only one line has had so far, one entry is remembered; so a key of very
+    many lines takes no more room than any other.
+    """
+
+    def __init__(self):
+        self.known, self.passed = np.zeros((0, 2), np.uint64), np.zeros(0, bool)
+
+    def add(self, entries: np.ndarray) -> np.ndarray:
+        entries = np.concatenate([self.known, entries])
+        passed = np.append(self.passed, np.zeros(len(entries) - len(self.passed), bool))
+        order = np.argsort(entries[:, 0] >> _OWN, kind="stable")
+        entries, passed = entries[order], passed[order]
+        key, line = entries[:, 0] >> _OWN, entries[:, 1]
+        start = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
+        if not len(start):
+            return entries
+        met = (np.minimum.reduceat(line, start) != np.maximum.reduceat(line, start)) | np.logical_or.reduceat(passed, start)
+        now = np.repeat(met, np.diff(np.append(start, len(key)))) & ~passed
+        self.known = np.stack([np.bitwise_or.reduceat(entries[:, 0], start), line[start]], axis=1)
+        self.passed = met
+        return entries[now]
 
 
 def segments(docs: DataFrame) -> DataFrame:
-    """:func:`segment_rows` of the texts of ``docs``, a few megabytes at a time."""
+    """(key, line, own) of the segments in ``docs`` that more than one line has or probes.
+
+    Nearly all segments are a single line's. They are shuffled in packed form, in buckets of keys
+    whose number grows with the texts, and never become rows.
+    """
     share_code(docs.sparkSession)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(size // BUCKET_TEXT, docs.sparkSession.sparkContext.defaultParallelism)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, size = [], 0
             for text in batch.column(0):
                 texts.append(text.as_py() or b"")
                 size += len(texts[-1])
                 if size > _SLICE:
-                    yield segment_rows(texts)
+                    yield by_bucket(segment_entries(texts), buckets)
                     texts, size = [], 0
-            yield segment_rows(texts)
+            yield by_bucket(segment_entries(texts), buckets)
 
-    return docs.select(F.col("text").cast("binary")).mapInArrow(run, "key long, line long, own boolean")
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, parts, size = MetKeys(), [], 0
+
+        def passed() -> pa.RecordBatch:
+            found = keys.add(np.frombuffer(b"".join(parts), np.uint64).reshape(-1, 2))
+            columns = (found[:, 0] >> _OWN).astype(np.int64), found[:, 1].astype(np.int64), (found[:, 0] & _OWN).astype(bool)
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "line", "own"])
+
+        for batch in batches:
+            for entries in batch.column(1):
+                parts.append(entries.as_py())
+                size += len(parts[-1])
+                if size > _SLICE * 16:
+                    yield passed()
+                    parts, size = [], 0
+        yield passed()
+
+    packed = docs.select(F.col("text").cast("binary")).mapInArrow(pack, "bucket long, entries binary")
+    return packed.repartition(buckets, "bucket").mapInArrow(meet, "key long, line long, own boolean")
 
 
 def lines_of(docs: DataFrame) -> DataFrame:

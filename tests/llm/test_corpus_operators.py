@@ -352,3 +352,15 @@ def test_only_letters_have_a_language(spark):
     docs = docs.selectExpr("doc_id", "text", "if(doc_id = 0, 'de', if(doc_id = 1, 'en', null)) as lang")
     got = {r.doc_id: r.lang_pred for r in learn_and_identify(docs, F.lit(True)).collect()}
     assert got == {0: "de", 1: "en", 2: "und", 3: "und", 4: "und"}
+
+
+def test_met_keys_passes_on_every_shared_key():
+    draw = np.random.default_rng(5)
+    entries = np.stack([draw.integers(0, 600, 900), draw.integers(0, 40, 900)], axis=1).astype(np.uint64)
+    keys = line_dedup.MetKeys()
+    found = np.concatenate([keys.add(part) for part in np.split(entries, [0, 1, 300, 310, 900])]).tolist()
+    lines = lambda rows: {key: {line for k, line in rows if k >> 1 == key} for key in {k >> 1 for k, _ in rows}}
+    assert lines(found) == {key: some for key, some in lines(entries.tolist()).items() if len(some) > 1}
+    own = lambda rows: {(k >> 1, line) for k, line in rows if k & 1}
+    shared = lines(found)
+    assert own(found) == {(key, line) for key, line in own(entries.tolist()) if key in shared}
