@@ -1,7 +1,7 @@
 """Secret scans with corpus-wide ownership frequency, in DataFrame functions only.
 
 Patterns find candidate credentials. A candidate that many owners share is a copied example;
-one that a single owner holds looks live. The base patterns' matches are always reported;
+one that few documents of one owner hold looks live. The base patterns' matches are always reported;
 further key formats are added where they look live.
 """
 
@@ -22,6 +22,7 @@ BASE = (
 ISSUED = ("key", r"(?:gh[opsu]_|github_pat_|glpat-|sk_live_|rk_live_|xox[abprs]-|AIza|eyJ)[A-Za-z0-9_.-]{20,}|-----BEGIN [A-Z ]*PRIVATE KEY-----")
 KINDS = (*(kind for kind, *_ in BASE), ISSUED[0])
 _MARK = "\x01"
+_BLOCK = 200
 _SPAN = "struct<start:int,kind:int,end:int,value:string>"
 
 
@@ -44,35 +45,43 @@ def spans_of(pieces: str, kind: int) -> Column:
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), (start + F.length(value)).alias("end"), value.alias("value"))
         return F.struct(span["end"].alias("at"), F.concat(done["found"], F.array(span)).alias("found"))
 
-    begin = F.struct(F.lit(0).alias("at"), none.alias("found"))
-    every = F.sequence(F.lit(1), F.size(pieces) - 1, F.lit(2))
-    return F.when(F.size(pieces) > 1, F.aggregate(every, begin, step, lambda done: done["found"])).otherwise(none)
+    def append(done: Column, block: Column) -> Column:
+        moved = F.transform(block["found"], lambda s: F.struct(
+            (s["start"] + done["at"]).alias("start"), s["kind"].alias("kind"), (s["end"] + done["at"]).alias("end"), s["value"].alias("value")))
+        return F.struct((done["at"] + block["at"]).alias("at"), F.concat(done["found"], moved).alias("found"))
 
+    # Every step copies the list that it adds to, so matches are first gathered in short lists.
+    begin, last = F.struct(F.lit(0).alias("at"), none.alias("found")), F.size(pieces) - 2
+    firsts = F.sequence(F.lit(1), last, F.lit(2 * _BLOCK))
+    blocks = F.transform(firsts, lambda i: F.aggregate(F.sequence(i, F.least(i + 2 * _BLOCK - 2, last), F.lit(2)), begin, step))
+    return F.when(F.size(pieces) > 1, F.aggregate(blocks, begin, append, lambda done: done["found"])).otherwise(none)
 
-def scan(docs: DataFrame, owner: str = "source") -> DataFrame:
-    """(row, doc_id, owner, base, issued): the matches in every row, each row with a number."""
+
+def scan(docs: DataFrame, owner: str = "source", repository: str = "doc_id") -> DataFrame:
+    """(row, doc_id, owner, repository, base, issued): the matches in every row, each row with a number."""
     text = F.coalesce("text", F.lit(""))
     patterns = [*((kind, pattern) for kind, pattern, *_ in BASE), ISSUED]
-    df = docs.select("doc_id", F.col(owner).cast("string").alias("owner"), *[cut_at_matches(text, p).alias(kind) for kind, p in patterns])
+    held = [F.col(c).cast("string").alias(name) for c, name in ((owner, "owner"), (repository, "repository"))]
+    df = docs.select("doc_id", *held, *[cut_at_matches(text, p).alias(kind) for kind, p in patterns])
 
     def long_enough(before: str, least: int):
         return lambda s: F.length(F.regexp_replace(s["value"], before, "") if before else s["value"]) >= least
 
     found = [F.filter(spans_of(kind, n), long_enough(before, least)) for n, (kind, _, before, least) in enumerate(BASE)]
     return df.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "owner",
+        F.monotonically_increasing_id().alias("row"), "doc_id", "owner", "repository",
         F.sort_array(F.concat(*found)).alias("base"), spans_of(ISSUED[0], len(BASE)).alias("issued"))
 
 
 def ownership(found: DataFrame) -> DataFrame:
-    """Per candidate value: how many owners hold it, in how many documents.
+    """Per candidate value: how many distinct owners and repositories hold it.
 
-    Copies are summed per owner before owners are counted, so a value in a third of all
-    documents costs one row per task and owner.
+    Distinct holders are combined before they are counted, so a value in a third of all
+    documents is spread over many tasks.
     """
-    held = found.select("owner", F.explode(F.concat("base", "issued")).alias("s")).select(secret_hash(F.col("s.value")).alias("secret"), "owner")
-    per_owner = held.groupBy("secret", "owner").agg(F.count("*").alias("n"))
-    return per_owner.groupBy("secret").agg(F.count("*").alias("owners"), F.sum("n").alias("copies"))
+    secrets = F.array_distinct(F.transform(F.concat("base", "issued"), lambda s: secret_hash(s["value"])))
+    held = found.select("owner", "repository", F.explode(secrets).alias("secret"))
+    return held.groupBy("secret").agg(*[F.count_distinct(F.coalesce(c, F.lit(""))).alias(name) for c, name in (("owner", "owners"), ("repository", "repositories"))])
 
 
 def secret_hash(value: Column) -> Column:
@@ -80,18 +89,19 @@ def secret_hash(value: Column) -> Column:
     return F.sha2(F.regexp_replace(value, BASE[0][2], ""), 256)
 
 
-def find(docs: DataFrame, owner: str = "source", copied_from: int = 3) -> DataFrame:
+def find(docs: DataFrame, owner: str = "source", repository: str = "doc_id", copied_from: int = 3, widespread_from: int = 10) -> DataFrame:
     """Candidate credentials in every row of ``docs`` (doc_id, text and the owner column).
 
     Returns doc_id, the base matches per kind (n_assign, n_access, n_hex), ``base`` and
     ``spans`` (base matches, and keys of further formats that look live) as kind:start:end in
     order, comma-joined, and how many of a document's candidates are copied (``copied_from``
-    owners or more hold them) or look live. A null owner counts as one owner, a null text as
+    owners or ``widespread_from`` repositories hold them, or more) or look live. Without a column
+    for repositories, every document is one. A null owner counts as one owner, a null text as
     empty; repeated rows are kept and scanned one by one.
     """
-    found = store(scan(docs, owner), "secrets")
+    found = store(scan(docs, owner, repository), "secrets")
     every = found.select("row", F.explode(F.concat("base", "issued")).alias("s")).select("row", "s", secret_hash(F.col("s.value")).alias("secret"))
-    judged = every.join(ownership(found), "secret").withColumn("copied", F.col("owners") >= copied_from)
+    judged = every.join(ownership(found), "secret").withColumn("copied", (F.col("owners") >= copied_from) | (F.col("repositories") >= widespread_from))
     per_row = judged.groupBy("row").agg(
         F.sum(F.col("copied").cast("long")).alias("n_copied"), F.sum((~F.col("copied")).cast("long")).alias("n_live"),
         F.collect_list(F.when(~F.col("copied") & (F.col("s.kind") == len(BASE)), F.col("s"))).alias("live"))

@@ -364,3 +364,18 @@ def test_met_keys_passes_on_every_shared_key():
     own = lambda rows: {(k >> 1, line) for k, line in rows if k & 1}
     shared = lines(found)
     assert own(found) == {(key, line) for key, line in own(entries.tolist()) if key in shared}
+
+
+def test_a_key_copied_within_one_source_is_an_example(spark):
+    # Both keys are made up for the test.
+    example, live = "glpat-" + "ExampleKey0" * 2, "glpat-" + "OnlyHere999" * 2
+    rows = [(i, f"use {example}", "wiki") for i in range(12)] + [(90, f"mine: {live} {live}", "wiki"), (91, None, None)]
+    found = {r.doc_id: r for r in secret_scans.find(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert (found[3].n_copied, found[3].n_live, found[3].spans) == (1, 0, "")
+    assert (found[90].n_copied, found[90].n_live, found[90].spans) == (0, 2, "key:6:34,key:35:63")
+
+
+def test_thousands_of_hashes_in_one_text(spark):
+    text = " ".join(f"{i:032x}" for i in range(20_000))
+    row = secret_scans.find(spark.createDataFrame([(1, text, "log")], "doc_id long, text string, source string")).first()
+    assert row.n_hex == 20_000 and row.base == ",".join(f"hex:{33 * i}:{33 * i + 32}" for i in range(20_000))
