@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from rxcast.operators import cleaning
 from tests.helpers import T0, sale, sales_df
@@ -160,3 +161,12 @@ def test_first_and_latest_views_equal_their_single_forms(spark):
     key = lambda d: sorted(map(tuple, d.drop("silver_processed_at").collect()))
     assert key(first) == key(cleaning.silver_clean(df, as_of=AS_OF))
     assert key(latest) == key(cleaning.latest_versions(df, as_of=AS_OF))
+
+
+def test_only_records_with_possible_rejects_are_looked_through(spark, monkeypatch):
+    df = sales_df(spark, sale(record_id="once"), sale(record_id="twice"), sale(record_id="twice"), sale(record_id="bad", revenue=0.0))
+    for limit in (cleaning.BROADCAST_RECORDS, 0):
+        monkeypatch.setattr(cleaning, "BROADCAST_RECORDS", limit)
+        found = cleaning.with_possible_rejects(df, F.col("revenue") <= 0)
+        assert sorted(r.record_id for r in found.collect()) == ["bad", "twice", "twice"]
+        assert cleaning.silver_rejects(df, as_of=AS_OF).count() == 2

@@ -240,6 +240,19 @@ def test_a_failed_publication_leaves_the_last_one(spark, tmp_dir):
     assert csv_files.read_published(spark, tmp_dir, "other.csv", one.schema).count() == 0
 
 
+def test_lines_are_numbered_across_splits_without_moving_them(spark, tmp_dir):
+    # Delivered files made up for the test, cut into splits of a few hundred bytes.
+    for name, n in (("a.csv", 300), ("b.csv", 7), ("c.csv", 120)):
+        with open(os.path.join(tmp_dir, name), "w") as fh:
+            fh.write("".join(f"{name} {i}\n" for i in range(1, n + 1)))
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "500"), session_setting(spark, "spark.sql.files.openCostInBytes", "10"):
+        lines = feed_csv.read_feed_files(spark, tmp_dir)
+        assert lines.rdd.getNumPartitions() > 5
+        rows = lines.collect()
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert len(rows) == 427 and all(r.line == f"{r.file_name} {r.line_no}" for r in rows)
+    assert "row_number" not in plan and "SortMergeJoin" not in plan
+
 
 def test_a_layer_is_written_where_its_rows_are(spark, tmp_dir):
     rows = spark.range(0, 4000, 1, 4).selectExpr("id", "'x' as category")
