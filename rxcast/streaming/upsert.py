@@ -34,10 +34,11 @@ from pyspark.sql.streaming import StreamingQuery
 from rxcast import schemas
 from rxcast.operators import cleaning
 from rxcast.session import path_exists
-from rxcast.sources.layers import read_layer, write_layer
+from rxcast.sources.layers import COMPRESSION, read_layer, write_layer
 from rxcast.streaming import ANY_AGE
 
 STATE_SCHEMA = T.StructType(schemas.SILVER_SCHEMA.fields + [T.StructField("_valid", T.BooleanType(), True)])
+DERIVED = ["sale_year", "sale_month", "sale_quarter", "avg_unit_price"]
 COMMIT_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("kind", T.StringType()),
@@ -84,7 +85,9 @@ def read_state(spark: SparkSession, table_dir: str) -> DataFrame | None:
         log = read_layer(spark, f"{table_dir}/log", STATE_SCHEMA, keep=["batch_id"])
         parts.append(log.join(batches.select("batch_id"), "batch_id", "left_semi").drop("batch_id"))
     state = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return cleaning.dedupe(state, "record_id", latest_first())
+    # Columns that follow from others are left out of the shuffle and computed again after it.
+    current = cleaning.dedupe(state.drop(*DERIVED), "record_id", latest_first())
+    return cleaning.add_unit_price(cleaning.add_calendar_parts(current)).select(*state.columns)
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -108,7 +111,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir:
     latest = (cleaning.finish(current, at=merged_at).withColumn("_valid", cleaning.valid_values(as_of))
               .select(*STATE_SCHEMA.fieldNames()))
     (latest.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", COMPRESSION)
      .partitionBy("batch_id").parquet(f"{table_dir}/log"))
     _commit(spark, table_dir, batch_id, "batch", merged_at)
 

@@ -143,3 +143,11 @@ def test_upsert_survives_a_failed_commit(spark, tmp_dir):
     upsert.start_silver_upsert(spark, landing, table, ckpt, as_of=AS_OF).awaitTermination()
     got = [(r.record_id, r.revenue) for r in upsert.read_current(spark, table).collect()]
     assert got == [("a", 12.0)]
+
+
+def test_merged_table_computes_derived_columns_after_the_merge(spark, tmp_dir):
+    upsert.merge_batch(spark, sales_df(spark, sale(record_id="a", revenue=10.0, units_sold=4)), 0, tmp_dir, AS_OF)
+    upsert.merge_batch(spark, sales_df(spark, sale(record_id="a", revenue=50.0, units_sold=4, received_at=T0 + dt.timedelta(days=1))), 1, tmp_dir, AS_OF)
+    table = upsert.read_current(spark, tmp_dir)
+    assert [(r.revenue, r.avg_unit_price, r.sale_year, r.sale_quarter) for r in table.collect()] == [(50.0, 12.5, 2023, 1)]
+    assert "avg_unit_price:double" not in table._jdf.queryExecution().executedPlan().toString()
