@@ -30,6 +30,8 @@ from rxcast.sources.layers import with_partition_copies
 from rxcast.streaming import ANY_AGE
 
 _TIE_BREAK = [c for c in schemas.SALES_COLUMNS if c not in ("record_id", "received_at", "source_file")]
+#: Tie-break fields that may still be null in prepared rows.
+_NULLABLE = {c for c in _TIE_BREAK if c not in schemas.REQUIRED_COLUMNS and c not in schemas.DEFAULT_FILLS}
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -41,11 +43,11 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 def decide_first(prepared: DataFrame) -> DataFrame:
     """Stateful: per record id, its first arriving prepared row and the latest batch time seen."""
-    order = [F.col("received_at"), F.col("source_file")]
-    # Each tie-break field sorts nulls last, as the batch silver does.
-    order += [F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")) for c in _TIE_BREAK]
-    row = F.struct(*[F.col(c) for c in prepared.columns])
-    key = F.struct(F.col("_arrival").alias("arrival"), *order, row.alias("row"))
+    # A field that may be null sorts nulls last, as the batch silver does. The fields make up
+    # the whole row, so the state holds each value once.
+    order = [F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(c) if c in _NULLABLE else F.col(c)
+             for c in ("received_at", "source_file", *_TIE_BREAK)]
+    key = F.struct(F.col("_arrival").alias("arrival"), *order)
     stamped = prepared.withColumn("_arrival", F.current_timestamp())
     return stamped.groupBy("record_id").agg(F.min(key).alias("_first"), F.max("_arrival").alias("_last"))
 
@@ -53,7 +55,8 @@ def decide_first(prepared: DataFrame) -> DataFrame:
 def newly_decided(decided: DataFrame, as_of: str | _dt.date | None = None) -> DataFrame:
     """From one micro-batch of :func:`decide_first`: rows decided in it, as silver rows."""
     fresh = decided.where(F.col("_first.arrival") == F.col("_last"))
-    rows = fresh.select("_first.row.*", F.col("_first.arrival").alias("_arrival"))
+    fields = [F.col(f"_first.{c}.v" if c in _NULLABLE else f"_first.{c}").alias(c) for c in schemas.SALES_COLUMNS if c != "record_id"]
+    rows = fresh.select("record_id", *fields, F.col("_first.arrival").alias("_arrival"))
     kept = cleaning.keep_valid_values(rows, as_of)
     out = cleaning.stamp_processed(
         cleaning.add_unit_price(cleaning.add_calendar_parts(cleaning.standardize_text(kept))))

@@ -151,3 +151,10 @@ def test_merged_table_computes_derived_columns_after_the_merge(spark, tmp_dir):
     table = upsert.read_current(spark, tmp_dir)
     assert [(r.revenue, r.avg_unit_price, r.sale_year, r.sale_quarter) for r in table.collect()] == [(50.0, 12.5, 2023, 1)]
     assert "avg_unit_price:double" not in table._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stream_state_holds_each_field_once(spark):
+    decided = silver_stream.decide_first(cleaning.prepare(sales_df(spark, sale(zip_code=None))))
+    assert sorted(decided.schema["_first"].dataType.names) == sorted({"arrival", *schemas.SALES_COLUMNS} - {"record_id"})
+    row = silver_stream.newly_decided(decided, AS_OF).first()
+    assert (row.zip_code, row.account_id, row.revenue) == (None, "ACC00009130", 351.6)
