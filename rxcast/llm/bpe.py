@@ -13,15 +13,18 @@ import json
 import re
 import struct
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rxcast.llm.common import share_code
 
@@ -29,10 +32,15 @@ from rxcast.llm.common import share_code
 _PLAIN = re.compile(r"[\x00-\x7f\xc0-\xd6\xd8-\xf6\xf8-ɀ]*")
 _PLAIN_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z\xc0-ɀ]+|[0-9]|[^\t-\r 0-9a-z\xc0-ɀ]+")
 _FULL_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\p{White_Space}\p{L}\p{N}]+")
-#: Words remembered in a worker; beyond this, the oldest go.
-REMEMBERED_WORDS = 600_000
+#: After this many words, a worker forgets those that it has not met since the last time (some 40 MB
+#: at most). Workers outlive their tasks, so an executor holds these words several times.
+REMEMBERED_WORDS = 80_000
 #: Longer words hardly ever return.
 LONGEST_REMEMBERED = 100
+#: Up to this many characters, all pairs of a word are looked through for each merge.
+SHORT_WORD = 50
+#: Texts whose tokens are held at once before they are handed on.
+TEXTS_AT_ONCE = 200
 
 
 def byte_characters() -> dict[int, str]:
@@ -60,6 +68,7 @@ class WordEncoder:
         self.characters = byte_characters()
         self.special_split = re.compile("(" + "|".join(map(re.escape, self.specials)) + ")") if self.specials else None
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def fragments(self, word: str) -> list[str]:
         """Cut a word of byte characters between neighbours that no token holds together."""
@@ -71,8 +80,11 @@ class WordEncoder:
     def merge(self, symbols: list[str]) -> list[str]:
         """Join the neighbours of the lowest rank, leftmost first, until none can be joined.
 
-        Pairs wait in a heap. One that is no longer there when its turn comes is passed over.
+        In long words, pairs wait in a heap. One that is no longer there when its turn comes is
+        passed over.
         """
+        if len(symbols) <= SHORT_WORD:
+            return self.merge_short(symbols)
         rank, end = self.ranks.get, len(symbols)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
         waiting = [(r, i, pair) for i, pair in enumerate(pairwise(symbols)) if (r := rank(pair)) is not None]
@@ -90,6 +102,20 @@ class WordEncoder:
                     heappush(waiting, (r, k, pair))
         return [s for s in symbols if s]
 
+    def merge_short(self, symbols: list[str]) -> list[str]:
+        """The same for a short word, where looking through all pairs is faster than a heap."""
+        rank, never = self.ranks.get, len(self.ranks)
+        found = [rank(pair, never) for pair in pairwise(symbols)]
+        while found and (best := min(found)) < never:
+            i = found.index(best)
+            symbols[i] += symbols.pop(i + 1)
+            del found[i]
+            if i:
+                found[i - 1] = rank((symbols[i - 1], symbols[i]), never)
+            if i < len(found):
+                found[i] = rank((symbols[i], symbols[i + 1]), never)
+        return symbols
+
     def encode_word(self, word: str) -> bytes:
         """The ids of one word, as little-endian unsigned 32-bit integers."""
         parts = self.fragments(word.encode().decode("latin-1").translate(self.characters))
@@ -118,13 +144,13 @@ class WordEncoder:
             words, known = self.words(piece), self.known
             new = set(words).difference(known)
             for word in new:
-                known[word] = self.encode_word(word)
+                known[word] = self.before.get(word) or self.encode_word(word)
             out += map(known.__getitem__, words)
             for word in new:
                 if len(word) > LONGEST_REMEMBERED:
                     del known[word]
             if len(known) > REMEMBERED_WORDS:
-                self.known = dict(list(known.items())[len(known) // 2 :])
+                self.known, self.before = {}, dict(islice(known.items(), REMEMBERED_WORDS))
         return b"".join(out)
 
     def decode(self, ids: bytes) -> str:
@@ -146,13 +172,19 @@ def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
     share_code(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    @F.pandas_udf("ids array<int>, decoded string")
-    def encoded(texts: pd.Series) -> pd.DataFrame:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(shared.value)
-        ids = [own.encode(t) for t in texts]
-        return pd.DataFrame({"ids": [np.frombuffer(i, "<i4") for i in ids], "decoded": [own.decode(i) for i in ids]})
-
-    found = docs.select("doc_id", encoded("text").alias("e")).select("doc_id", "e.*")
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                ids = [own.encode(t.as_py()) for t in part["text"]]
+                ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype="<i4")
+                lists = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), "<i4"))
+                decoded = pa.array([own.decode(i) for i in ids], pa.string())
+                yield pa.RecordBatch.from_arrays([part["doc_id"], lists, decoded], ["doc_id", "ids", "decoded"])
+
+    schema = T.StructType([docs.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())])
+    found = docs.select("doc_id", "text").mapInArrow(encoded, schema)
     return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")
 
 

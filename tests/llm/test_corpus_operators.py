@@ -379,3 +379,26 @@ def test_thousands_of_hashes_in_one_text(spark):
     text = " ".join(f"{i:032x}" for i in range(20_000))
     row = secret_scans.find(spark.createDataFrame([(1, text, "log")], "doc_id long, text string, source string")).first()
     assert row.n_hex == 20_000 and row.base == ",".join(f"hex:{33 * i}:{33 * i + 32}" for i in range(20_000))
+
+
+def test_encoder_remembers_a_bounded_number_of_words():
+    """Made-up words; the frequent one is still known at the end, and ids stay those of the library."""
+    encoder, library = bpe.encoder(queries.vocabulary()), Tokenizer.from_str(queries.vocabulary())
+    letters = str.maketrans("0123456789", "etaoinshrd")
+    for start in range(0, 250_000, 10_000):
+        encoder.encode("frequent " + " ".join(str(i).translate(letters) for i in range(start, start + 10_000)))
+    assert len(encoder.known) + len(encoder.before) <= 170_000
+    assert "frequent" in encoder.known or "frequent" in encoder.before
+    text = " ".join(str(i * 7919).translate(letters) for i in range(2000))
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_encoded_documents_keep_their_rows(spark):
+    texts = [None, "", "One river, two stones"] * 150
+    rows = bpe.encode_and_decode(documents(spark, texts).coalesce(1), queries.vocabulary()).collect()
+    library = Tokenizer.from_str(queries.vocabulary())
+    for r in rows:
+        want = library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
+        assert (r.n_tokens, r.ids) == (len(want), want)
+        assert r.decoded == library.decode(want, skip_special_tokens=False)
+    assert len(rows) == len(texts)
