@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rxcast import schemas
 from rxcast.operators import cleaning
-from rxcast.session import start_stateful
+from rxcast.session import apply_settings, start_stateful
 from rxcast.sources.layers import with_partition_copies
 from rxcast.streaming import ANY_AGE
 
@@ -35,10 +35,15 @@ _NULLABLE = {c for c in _TIE_BREAK if c not in schemas.REQUIRED_COLUMNS and c no
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep large keyed state off the JVM heap unless the session already chose a store."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if not spark.conf.get(key, None):
-        spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    """Keep large keyed state off the JVM heap unless the session already chose a store.
+
+    The store does not count its rows, which would take one more lookup for every row written.
+    """
+    store = "spark.sql.streaming.stateStore"
+    apply_settings(spark, {
+        f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{store}.rocksdb.trackTotalNumberOfRows": "false",
+    })
 
 
 def decide_first(prepared: DataFrame) -> DataFrame:

@@ -158,3 +158,11 @@ def test_stream_state_holds_each_field_once(spark):
     assert sorted(decided.schema["_first"].dataType.names) == sorted({"arrival", *schemas.SALES_COLUMNS} - {"record_id"})
     row = silver_stream.newly_decided(decided, AS_OF).first()
     assert (row.zip_code, row.account_id, row.revenue) == (None, "ACC00009130", 351.6)
+
+
+def test_state_store_writes_rows_without_counting_them(spark, tmp_dir):
+    land_sales(spark, f"{tmp_dir}/landing", [sale(record_id="a"), sale(record_id="b")])
+    query = silver_stream.start_silver_first_wins(spark, f"{tmp_dir}/landing", f"{tmp_dir}/silver", f"{tmp_dir}/ckpt", as_of=AS_OF)
+    query.awaitTermination()
+    state = query.recentProgress[0].stateOperators[0]
+    assert (state.numRowsUpdated, state.numRowsTotal) == (2, 0)
